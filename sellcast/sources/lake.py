@@ -142,15 +142,21 @@ class Lake:
     def read_appended(self, name: str) -> DataFrame:
         log = self._commits(name)
         if log is None:
-            raise AnalysisException(f"table {name} does not exist")
+            raise LookupError(f"table {name} does not exist")
         schemas = [r["schema_json"] for r in
                    log.filter(F.col("kind") == "append").orderBy("committed_at", "version")
                    .select("schema_json").collect()]
         order: list[str] = []
+        fields: list[T.StructField] = []
         for s in schemas:
-            for f in json.loads(s)["fields"]:
-                if f["name"] not in order:
-                    order.append(f["name"])
-        df = self.spark.read.option("mergeSchema", "true").parquet(f"{self.path(name)}/rows")
+            for f in T.StructType.fromJson(json.loads(s)).fields:
+                if f.name not in order:
+                    order.append(f.name)
+                    fields.append(f)
+        try:
+            df = self.spark.read.option("mergeSchema", "true").parquet(f"{self.path(name)}/rows")
+        except AnalysisException:
+            # every append so far was empty: no data files exist yet
+            return self.spark.createDataFrame([], T.StructType(fields))
         return df.select(*[c for c in order if c in df.columns],
                          *[c for c in df.columns if c not in order])
