@@ -277,6 +277,12 @@ def scale_roundtrip(scaled: DataFrame) -> DataFrame:
     return invert_minmax(scaled, "scaled", "restored")
 
 
+def scale_roundtrip_query(spark: SparkSession, base: str, group: str = "LOJA", start=None,
+                          end=None, cut: dt.date | None = None) -> DataFrame:
+    """Scaled series with the restored target next to the original."""
+    return scale_roundtrip(scale_minmax(spark, base, group, start, end, cut))
+
+
 def ordinal_encode(spark: SparkSession, base: str, cut: dt.date | None = None) -> DataFrame:
     src = Sources(spark, base)
     if cut is None:
