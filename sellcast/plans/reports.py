@@ -93,12 +93,15 @@ def build_training_set(src: Sources, group: str, start, end) -> DataFrame:
     support = (build_support_features(src, start, end).filter(F.col("channel_group") == group)
                .select("metric", "day", "value"))
     metrics = sorted(r[0] for r in support.select("metric").distinct().collect())
+    # one row per day of the window, one column per metric: bounded by the
+    # window length and the metric catalog, so it is broadcast to the spine
     wide = support.groupBy("day").pivot("metric", metrics).agg(F.first("value"))
     out = (spine.join(dim, "store_code", "left").join(hol, ["store_code", "day"], "left")
-           .join(wide, "day", "left"))
-    return out.na.fill(0.0, ["is_holiday", *metrics]).select(
-        "store_code", "day", "target", *STATIC_ATTRIBUTES, "is_holiday",
-        *[F.col(f"`{m}`") for m in metrics])
+           .join(F.broadcast(wide), "day", "left"))
+    return out.select(
+        "store_code", "day", "target", *STATIC_ATTRIBUTES,
+        F.coalesce("is_holiday", F.lit(0.0)).alias("is_holiday"),
+        *[F.coalesce(F.col(f"`{m}`"), F.lit(0.0)).alias(m) for m in metrics])
 
 
 # --------------------------------------------------------------------------

@@ -128,13 +128,18 @@ def densify(src: Sources, target: DataFrame, start, end) -> DataFrame:
 
 
 def build_time_split(dense: DataFrame, cut: dt.date, context_days: int = CONTEXT_DAYS) -> DataFrame:
+    """Label each day train / context / future in one pass over the series.
+
+    Context days (the `context_days` before the cut) appear twice, once as
+    train and once as context; future days carry no target.
+    """
     c = F.lit(cut)
-    train = dense.filter(F.col("day") < c).withColumn("part", F.lit("train"))
-    ctx = (dense.filter((F.col("day") < c) & (F.col("day") >= F.date_sub(c, context_days)))
-           .withColumn("part", F.lit("context")))
-    fut = (dense.filter(F.col("day") >= c).withColumn("part", F.lit("future"))
-           .withColumn("target", F.lit(None).cast("double")))
-    return train.unionByName(ctx).unionByName(fut).select("store_code", "day", "part", "target")
+    parts = (F.when(F.col("day") >= c, F.array(F.lit("future")))
+             .when(F.col("day") >= F.date_sub(c, context_days), F.array(F.lit("train"), F.lit("context")))
+             .otherwise(F.array(F.lit("train"))))
+    out = dense.select("store_code", "day", "target", F.explode(parts).alias("part"))
+    return out.select("store_code", "day", "part",
+                      F.when(F.col("part") != "future", F.col("target")).cast("double").alias("target"))
 
 
 def build_scaled(dense: DataFrame, cut: dt.date) -> DataFrame:

@@ -211,8 +211,9 @@ def build_lag_spearman(monthly_sales: DataFrame, values: DataFrame,
         F.stddev_pop("rx").alias("_sx"), F.stddev_pop("ry").alias("_sy"))
     rho = F.when((F.col("pairs") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_rho"))
     stats = stats.withColumn("rho", rho)
+    # |rho| equal to 9 decimals is a tie (summation-order noise): the smaller lag wins
     best_w = Window.partitionBy("channel_group", "code").orderBy(
-        F.abs("rho").desc_nulls_last(), F.col("lag_months").asc())
+        F.round(F.abs("rho"), 9).desc_nulls_last(), F.col("lag_months").asc())
     return (stats.withColumn("_r", F.row_number().over(best_w))
             .select(*g, "pairs", "rho",
                     ((F.col("_r") == 1) & F.col("rho").isNotNull()).alias("best")))

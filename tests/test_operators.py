@@ -222,3 +222,15 @@ def test_per_step_models_recover_linear_targets(spark):
     coefs = fit_per_step(df, ["x", "z"])
     pred = predict_per_step(df, coefs, ["x", "z"]).collect()
     assert max(abs(r.prediction - r.y) for r in pred) < 1e-6
+
+
+def test_consolidation_isolates_failures(spark, lake_dir, sf0001):
+    from sellcast.plans.consolidate import TableLoad, default_loads, run_loads
+
+    def broken(src, s, e):
+        raise ValueError("made-up failure for the test")
+
+    loads = default_loads()[3:] + [TableLoad("broken", ("k",), None, broken)]
+    out = {r.table_name: r for r in run_loads(spark, sf0001, loads, lake=Lake(spark, lake_dir)).collect()}
+    assert out["store_dim"].ok and out["store_dim"].rows > 0
+    assert out["broken"].ok is False and "made-up failure" in out["broken"].error
