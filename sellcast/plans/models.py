@@ -1,5 +1,6 @@
 """Forecasting models on MLlib: global boosted trees, random forest and linear
-candidates evaluated walk-forward, per-step direct models, recursive rollout,
+candidates evaluated walk-forward, feed-forward networks compared with the
+boosted model on the same folds, per-step direct models, recursive rollout,
 per-store models, and the final model registered as a version."""
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from sellcast.functions.columns import month_label
 from sellcast.operators.calendar import month_starts
 from sellcast.operators.features import apply_minmax, apply_ordinal, fit_ordinal, minmax_stats
 from sellcast.operators.horizon import SEASONS, feature_names, horizon_frame
+from sellcast.operators.network import fit_network, predict_network
+from sellcast.plans.evaluate import build_metrics_monthly
 from sellcast.plans.ingest import build_store_dim
 from sellcast.plans.series import (
     build_store_holidays, channel_target, default_cut, densify, resolve_window,
@@ -35,6 +38,12 @@ from sellcast.sources.tables import Sources
 CODE_ATTRIBUTES = ("cluster", "state", "store_type", "store_model")
 CODE_COLUMNS = [f"code_{a}" for a in CODE_ATTRIBUTES]
 
+# Feed-forward network candidates: model name -> hidden layer widths.
+NETWORKS: dict[str, tuple[int, ...]] = {
+    "network_2x32": (32, 32),
+    "network_4x32": (32, 32, 32, 32),
+}
+
 
 # --------------------------------------------------------------------------
 # model inputs
@@ -130,6 +139,22 @@ def backtest(spark: SparkSession, base: str, kind: str = "gbt", group: str = "LO
     fold row comes from days before its origin.  Stores without enough
     history for an origin are skipped and written to a report table.
     """
+    return backtest_models(spark, base, (kind,), group, start, end, first_origin, horizon,
+                           lags, offsets, train_days, refit, version, seed, lake)
+
+
+def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group: str = "LOJA",
+                    start=None, end=None, first_origin: dt.date | None = None,
+                    horizon: int = HORIZON_DAYS, lags: int = LAGS_VALIDATION,
+                    offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, train_days: int = 91,
+                    refit: str = "once", version: str = "v1", seed: int = 7,
+                    lake: Lake | None = None) -> DataFrame:
+    """Backtest several model kinds on one shared series, scaling and fold set.
+
+    Every kind sees exactly the same training anchors and fold rows, so their
+    errors compare like for like.  Results are appended in one write, one
+    partition per (version, model).
+    """
     src, start, end, first_origin, origins, train_lo = _fold_setup(
         spark, base, group, start, end, first_origin, train_days, horizon)
     series, per, overall = scaled_series(src, group, start, end, first_origin)
@@ -146,38 +171,49 @@ def backtest(spark: SparkSession, base: str, kind: str = "gbt", group: str = "LO
                          (F.col("anchor") >= F.lit(lo)) & (F.col("anchor") < F.lit(origin)))
         return fr.filter((F.col("day") < F.lit(origin)) & (F.col("history_days") >= depth))
 
-    if kind == "linear":
-        preds = _linear_recursive(train_rows(first_origin), usable, lags, horizon)
-    elif refit == "each":
-        parts = []
-        for o in origins:
-            model = fit_pipeline(train_rows(o), cols, kind, seed)
-            parts.append(model.transform(usable.filter(F.col("anchor") == F.lit(o))
-                                         .na.fill(0.0, cols)))
-        preds = parts[0]
-        for p in parts[1:]:
-            preds = preds.unionByName(p)
-    else:
-        model = fit_pipeline(train_rows(first_origin), cols, kind, seed)
-        preds = model.transform(usable.na.fill(0.0, cols))
-    preds = _restore(preds.select("store_code", "anchor", "day", "prediction"), per, overall)
+    def fit_predict(kind: str, train: DataFrame, test: DataFrame) -> DataFrame:
+        if kind in NETWORKS:
+            net = fit_network(train, cols, hidden=NETWORKS[kind], seed=seed)
+            return predict_network(test, net, cols)
+        return fit_pipeline(train, cols, kind, seed).transform(test.na.fill(0.0, cols))
+
     actual = series.select("store_code", "day", F.col("target").alias("actual"))
-    rows = (preds.join(actual, ["store_code", "day"])
-            .filter(F.col("actual").isNotNull())
-            .select("day", "prediction", "actual", "store_code", F.lit(kind).alias("model"),
-                    month_label("anchor").alias("month"), F.lit(version).alias("version")))
-    skipped = (folds.filter(F.col("history_days") < depth).select(
-        "store_code", F.col("anchor").alias("origin")).distinct()
-        .withColumn("reason", F.lit("short_history")).withColumn("model", F.lit(kind)))
+    rows, skipped = [], []
+    for kind in kinds:
+        if kind == "linear":
+            preds = _linear_recursive(train_rows(first_origin), usable, lags, horizon)
+        elif refit == "each":
+            parts = [fit_predict(kind, train_rows(o), usable.filter(F.col("anchor") == F.lit(o)))
+                     for o in origins]
+            preds = parts[0]
+            for p in parts[1:]:
+                preds = preds.unionByName(p)
+        else:
+            preds = fit_predict(kind, train_rows(first_origin), usable)
+        preds = _restore(preds.select("store_code", "anchor", "day", "prediction"), per, overall)
+        rows.append(preds.join(actual, ["store_code", "day"])
+                    .filter(F.col("actual").isNotNull())
+                    .select("day", "prediction", "actual", "store_code", F.lit(kind).alias("model"),
+                            month_label("anchor").alias("month"), F.lit(version).alias("version")))
+        skipped.append(folds.filter(F.col("history_days") < depth).select(
+            "store_code", F.col("anchor").alias("origin")).distinct()
+            .withColumn("reason", F.lit("short_history")).withColumn("model", F.lit(kind)))
     lake = lake or Lake(spark)
-    lake.append(skipped.withColumn("version", F.lit(version)), "backtest_skipped",
+    lake.append(_union(skipped).withColumn("version", F.lit(version)), "backtest_skipped",
                 partition_by=["version", "model"], replace_partitions=True)
-    stored = lake.append(rows, "backtest_results", partition_by=["version", "model"],
+    stored = lake.append(_union(rows), "backtest_results", partition_by=["version", "model"],
                          replace_partitions=True)
-    return (stored.filter((F.col("version") == version) & (F.col("model") == kind))
+    return (stored.filter((F.col("version") == version) & F.col("model").isin(*kinds))
             .select("day", "prediction", "actual", "store_code", "model", "month", "version"))
 
 
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _linear_recursive(train: DataFrame, folds: DataFrame, lags: int, horizon: int) -> DataFrame:
     """One-step linear model on lags, rolled forward over the horizon."""
     one_step = train.filter(F.col("h") == 1)
@@ -223,6 +259,32 @@ def forest_forecast(spark: SparkSession, base: str) -> DataFrame:
     return backtest(spark, base, "forest").drop("version")
 
 
+def compare_with_boosted(rows: DataFrame, boosted: str = "gbt") -> DataFrame:
+    """Per model and month: mean per-store RMSE and sMAPE, pooled RMSE and
+    MAE, stores and rows, the error relative to the boosted model of the same
+    month, and whether the model beats it."""
+    err = F.col("actual") - F.col("prediction")
+    pooled = rows.groupBy("model", "month").agg(
+        F.sqrt(F.avg(err * err)).alias("pooled_rmse"), F.avg(F.abs(err)).alias("mae"),
+        F.count(F.lit(1)).alias("rows"))
+    metrics = build_metrics_monthly(rows).join(pooled, ["model", "month"])
+    ref = metrics.filter(F.col("model") == boosted).select(
+        "month", F.col("rmse").alias("_ref_rmse"))
+    out = metrics.join(ref, "month", "left")
+    return out.select(
+        "model", "month", "rmse", "smape", "pooled_rmse", "mae", "stores", "rows",
+        (F.col("rmse") / F.col("_ref_rmse")).alias("rmse_vs_boosted"),
+        (F.col("rmse") < F.col("_ref_rmse")).alias("beats_boosted"))
+
+
+def deep_network_backtest(spark: SparkSession, base: str, networks: Sequence[str] = tuple(NETWORKS),
+                          version: str = "v1", **kw) -> DataFrame:
+    """Walk-forward comparison of the feed-forward networks with the boosted
+    model: same folds, same scaling, same error measures."""
+    rows = backtest_models(spark, base, ("gbt", *networks), version=version, **kw)
+    return compare_with_boosted(rows.drop("version"))
+
+
 # --------------------------------------------------------------------------
 # direct per-step models and recursive rollout
 # --------------------------------------------------------------------------
