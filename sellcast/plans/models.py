@@ -27,7 +27,7 @@ from sellcast.operators.calendar import month_starts
 from sellcast.operators.features import apply_minmax, apply_ordinal, fit_ordinal, minmax_stats
 from sellcast.operators.horizon import SEASONS, feature_names, horizon_frame
 from sellcast.operators.network import fit_network, predict_network
-from sellcast.plans.evaluate import build_metrics_monthly
+from sellcast.plans.evaluate import build_forecast_bias, build_metrics_monthly
 from sellcast.plans.ingest import build_store_dim
 from sellcast.plans.series import (
     build_store_holidays, channel_target, default_cut, densify, resolve_window,
@@ -277,6 +277,12 @@ def compare_with_boosted(rows: DataFrame, boosted: str = "gbt") -> DataFrame:
         (F.col("rmse") < F.col("_ref_rmse")).alias("beats_boosted"))
 
 
+def store_forecast_bias(spark: SparkSession, base: str, kind: str = "gbt", **kw) -> DataFrame:
+    """Systematic over- and under-forecasting per store and month of the
+    walk-forward backtest of one model kind."""
+    return build_forecast_bias(backtest(spark, base, kind, **kw))
+
+
 def deep_network_backtest(spark: SparkSession, base: str, networks: Sequence[str] = tuple(NETWORKS),
                           version: str = "v1", **kw) -> DataFrame:
     """Walk-forward comparison of the feed-forward networks with the boosted

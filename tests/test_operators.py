@@ -234,3 +234,36 @@ def test_consolidation_isolates_failures(spark, lake_dir, sf0001):
     out = {r.table_name: r for r in run_loads(spark, sf0001, loads, lake=Lake(spark, lake_dir)).collect()}
     assert out["store_dim"].ok and out["store_dim"].rows > 0
     assert out["broken"].ok is False and "made-up failure" in out["broken"].error
+
+
+def test_forecast_bias_matches_brute_force(spark):
+    from sellcast.plans.evaluate import build_forecast_bias
+
+    # made-up forecast rows: a null prediction, a store with no sales, a repeated row
+    raw = [
+        ("gbt", "2024-10", "S1", 10.0, 12.0), ("gbt", "2024-10", "S1", 10.0, 12.0),
+        ("gbt", "2024-10", "S1", 20.0, 19.0), ("gbt", "2024-10", "S2", 8.0, 4.0),
+        ("gbt", "2024-10", "S2", 2.0, None), ("gbt", "2024-10", "S3", 0.0, 1.5),
+        ("gbt", "2024-10", "S4", 100.0, 102.0), ("net", "2024-10", "S1", 10.0, 10.0),
+    ]
+    rows = spark.createDataFrame(raw, "model string, month string, store_code string, "
+                                      "actual double, prediction double")
+    got = {(r.model, r.store_code): r for r in build_forecast_bias(rows).collect()}
+    groups: dict = {}
+    for m, _, s, a, p in raw:
+        if p is not None:
+            groups.setdefault((m, s), []).append((a, p))
+    assert set(got) == set(groups)
+    for key, pairs in groups.items():
+        e = sum(p - a for a, p in pairs)
+        tot = sum(a for a, _ in pairs)
+        r = got[key]
+        assert r.days == len(pairs)
+        assert abs(r.mean_error - e / len(pairs)) < 1e-12
+        ratio = e / abs(tot) if tot else None
+        want = (("over" if e > 0 else "under" if e < 0 else "even") if ratio is None
+                else "over" if ratio > 0.05 else "under" if ratio < -0.05 else "even")
+        assert r.direction == want
+        assert (r.bias_ratio is None) if ratio is None else abs(r.bias_ratio - ratio) < 1e-12
+    assert got[("gbt", "S3")].direction == "over"
+    assert got[("gbt", "S4")].direction == "even"
