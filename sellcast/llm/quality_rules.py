@@ -95,7 +95,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  threshold: float = -0.1, buckets: int = 1 << 14) -> DataFrame:
+                  threshold: float = -0.3, buckets: int = 1 << 14) -> DataFrame:
     """Statistics and verdict for every document.
 
     `trusted` holds the ids of trusted documents in its first column.  Returns a row
