@@ -105,7 +105,12 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     A null text counts as empty, which fails the base rules.  Repeated rows are each
     judged alike; an empty table gives an empty result.
     """
-    ratios = likelihood_ratios(docs, trusted, id_col, text_col, buckets)
+    return judged(docs, likelihood_ratios(docs, trusted, id_col, text_col, buckets), id_col, text_col, threshold)
+
+
+def judged(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text", threshold: float = -0.3) -> DataFrame:
+    """quality_rules with likelihood ratios at hand; the id column may hold whole rows."""
+    buckets = len(ratios)
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
     total = F.aggregate("words", F.lit(0.0), lambda s, w: s + F.get(table, _bucket(w, buckets)))
     stats = (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
