@@ -56,7 +56,7 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, 1 << 20):
             text, start, windows, least, digest = runs_of(data, offsets, length)
             yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text)), pa.array(start, pa.int32()), pa.array(windows, pa.int32()),
                                               pa.array(least), pa.array(digest)], names=["key", "start", "windows", "least", "digest"])
@@ -68,8 +68,9 @@ def _texts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 256):
-                rows = [(key, r["start"], r["windows"], r["least"], text[r["start"]:r["start"] + r["windows"] + length - 1])
-                        for key, runs, text in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns)) for r in runs]
+                rows = [(key, start, windows, least, text[start:start + windows + length - 1])
+                        for key, runs, text in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns))
+                        for start, windows, least in zip(runs[::3], runs[1::3], runs[2::3])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, (
                     pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()))], names=["key", "start", "windows", "least", "text"])
     return run
@@ -97,7 +98,7 @@ def _spans(keys: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBatch:
                                       names=["key", "start", "stop"])
 
 
-def _compared(length: int, most: int = 1 << 20):
+def _compared(length: int, most: int = 1 << 19):
     """Spans found among runs with equal `least`, which come one after the other."""
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         text, start = repeated_windows([r[4] for r in rows], [r[2] for r in rows], length)
@@ -142,7 +143,7 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = 2000) -> DataFram
         met.where("mixed").join(kinds.where("n > 1").select("least", "digest"), ["least", "digest"]))
     # Of equal runs one stands for all: what it shares with others is marked in those.
     listed = written(kinds.join(crowded, "least").select("one.*", "least", "crowded").groupBy("key", "crowded")
-                     .agg(F.collect_list(F.struct("start", "windows", "least")).alias("runs")))
+                     .agg(F.flatten(F.collect_list(F.array(F.col("start").cast("long"), F.col("windows").cast("long"), "least"))).alias("runs")))
     held = "key long, start int, windows int, least long, text binary"
 
     def texts_of(rows: DataFrame) -> DataFrame:
