@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,11 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
-def rank_encoder(ranks: dict[bytes, int], most: int = 400_000) -> PieceEncoder:
+@lru_cache(maxsize=1)
+def rank_encoder(content: str, most: int = 1_000_000) -> PieceEncoder:
+    """Encoder for a rank file; one is kept for the tasks that a worker process runs after another."""
     import regex
+    ranks = parse_ranks(content)
     words = regex.compile(SPLIT).findall
     return PieceEncoder(lambda piece: [i for word in words(piece) for i in merge_word(word.encode(), ranks)], most)
 
@@ -62,7 +66,7 @@ def decode(ids: bytes, pieces: np.ndarray) -> bytes:
 
 def _encoded(content, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = rank_encoder(parse_ranks(content.value))
+        encode = rank_encoder(content.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(encode, batch.column(1).to_pylist()), pa.binary())], schema=schema)
     return run

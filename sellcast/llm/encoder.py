@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 #: White space followed by a blank: texts that hold one are cut more carefully.
 _LOOSE = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
@@ -51,8 +52,11 @@ class PieceEncoder:
         return (self.whole[first] if first else b"") + b"".join(map(self.after_blank.__getitem__, rest))
 
 
-def file_encoder(content: str, most: int = 400_000) -> PieceEncoder:
-    """Encoder for the JSON form of a byte-level BPE tokenizer; special tokens in a text are plain text."""
+@lru_cache(maxsize=1)
+def file_encoder(content: str, most: int = 1_000_000) -> PieceEncoder:
+    """Encoder for the JSON form of a byte-level BPE tokenizer; special tokens in a text are plain text.
+
+    One is kept for the tasks that a worker process runs after another."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True

@@ -123,7 +123,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
     spans = texts.select("doc_id", "text", "key", *[c.alias(k) for k, c in find_values(F.col("text")).items()])
     found = written(spans.where(F.size(F.concat(*PATTERNS)) > 0).dropDuplicates(["key"]))
-    terms = revealing_terms(found, texts, threshold, support)
+    terms = written(revealing_terms(found, texts, threshold, support))
     none = F.array().cast(_NO_SPANS)
     if terms.isEmpty():
         return spans.drop("key").withColumn(TERM, none)
