@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -62,7 +63,7 @@ def scaled_series(src: Sources, group: str, start, end, fit_before: dt.date,
 
     Returns (series, per-store stats, global stats).
     """
-    dense = densify(src, channel_target(src, group, start, end), start, end).checkpoint()
+    dense = densify(src, channel_target(src, group, start, end).checkpoint(), start, end).checkpoint()
     per, overall = minmax_stats(dense, ["store_code"], "target", F.col("day") < F.lit(fit_before))
     hol = build_store_holidays(src, start, cov_end or end).withColumnRenamed("holiday", "hol")
     scaled = apply_minmax(dense, ["store_code"], "target", per, overall)
@@ -75,7 +76,7 @@ def model_frame(series: DataFrame, codes: DataFrame, horizon: int, lags: int,
                 offsets: Sequence[int], anchors) -> DataFrame:
     frame = horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
                           covariate="hol", offsets=offsets, anchors=anchors)
-    return frame.join(F.broadcast(codes), "store_code", "left").na.fill(-1, CODE_COLUMNS)
+    return frame.join(codes, "store_code", "left").na.fill(-1, CODE_COLUMNS)
 
 
 def input_columns(lags: int, offsets: Sequence[int]) -> list[str]:
@@ -114,39 +115,43 @@ def _restore(df: DataFrame, per: DataFrame, overall: DataFrame, pred: str = "pre
 # --------------------------------------------------------------------------
 # walk-forward backtests
 # --------------------------------------------------------------------------
-def _fold_setup(spark, base, group, start, end, first_origin, train_days, horizon):
+def _fold_setup(spark, base, start, end, first_origin):
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     first_origin = first_origin or default_cut(end)
     origins = [r[0] for r in month_starts(spark, first_origin, end).collect()]
     depth = max(max(SEASONS), LAGS_FINAL)
-    train_lo = max(first_origin - dt.timedelta(days=horizon + train_days - 1),
-                   start + dt.timedelta(days=depth))
-    return src, start, end, first_origin, origins, train_lo
+    return src, start, end, first_origin, origins, start + dt.timedelta(days=depth)
+
+
+def every(first: dt.date, step: int):
+    """Anchors `step` days apart; no multiple of seven, so that they meet every weekday."""
+    return F.pmod(F.datediff("anchor", F.lit(first)), F.lit(step)) == 0
 
 
 def backtest(spark: SparkSession, base: str, kind: str = "gbt", group: str = "LOJA",
              start=None, end=None, first_origin: dt.date | None = None,
              horizon: int = HORIZON_DAYS, lags: int = LAGS_VALIDATION,
-             offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, train_days: int = 91,
+             offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, anchor_step: int = 9,
              refit: str = "once", version: str = "v1", seed: int = 7,
              lake: Lake | None = None) -> DataFrame:
     """Walk-forward backtest of one global model over all stores.
 
     The store scaling is fitted on days before the first origin; the model is
-    fitted once on anchors of the `train_days` before it (targets before the
-    origin), or again for every origin with refit='each'.  Every feature of a
+    fitted once on the whole history before it, from an anchor every
+    `anchor_step` days (their horizons overlap, so each day is a target several
+    times), or again for every origin with refit='each'.  Every feature of a
     fold row comes from days before its origin.  Stores without enough
     history for an origin are skipped and written to a report table.
     """
     return backtest_models(spark, base, (kind,), group, start, end, first_origin, horizon,
-                           lags, offsets, train_days, refit, version, seed, lake)
+                           lags, offsets, anchor_step, refit, version, seed, lake)
 
 
 def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group: str = "LOJA",
                     start=None, end=None, first_origin: dt.date | None = None,
                     horizon: int = HORIZON_DAYS, lags: int = LAGS_VALIDATION,
-                    offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, train_days: int = 91,
+                    offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, anchor_step: int = 9,
                     refit: str = "once", version: str = "v1", seed: int = 7,
                     lake: Lake | None = None) -> DataFrame:
     """Backtest several model kinds on one shared series, scaling and fold set.
@@ -156,7 +161,7 @@ def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group:
     partition per (version, model).
     """
     src, start, end, first_origin, origins, train_lo = _fold_setup(
-        spark, base, group, start, end, first_origin, train_days, horizon)
+        spark, base, start, end, first_origin)
     series, per, overall = scaled_series(src, group, start, end, first_origin)
     codes = store_codes(build_store_dim(src.shops), first_origin)
     cols = input_columns(lags, offsets)
@@ -165,10 +170,9 @@ def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group:
                         F.col("anchor").isin(*origins)).filter(F.col("day") <= F.lit(end))
     usable = folds.filter(F.col("history_days") >= depth)
 
-    def train_rows(origin: dt.date) -> DataFrame:
-        lo = max(origin - dt.timedelta(days=horizon + train_days - 1), train_lo)
-        fr = model_frame(series, codes, horizon, lags, offsets,
-                         (F.col("anchor") >= F.lit(lo)) & (F.col("anchor") < F.lit(origin)))
+    def train_rows(origin: dt.date, steps: int = horizon, apart: int = anchor_step) -> DataFrame:
+        fr = model_frame(series, codes, steps, lags, offsets,
+                         (F.col("anchor") >= F.lit(train_lo)) & (F.col("anchor") < F.lit(origin)) & every(train_lo, apart))
         return fr.filter((F.col("day") < F.lit(origin)) & (F.col("history_days") >= depth))
 
     def fit_predict(kind: str, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -181,7 +185,7 @@ def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group:
     rows, skipped = [], []
     for kind in kinds:
         if kind == "linear":
-            preds = _linear_recursive(train_rows(first_origin), usable, lags, horizon)
+            preds = _linear_recursive(train_rows(first_origin, 1, 1), usable, lags, horizon)
         elif refit == "each":
             parts = [fit_predict(kind, train_rows(o), usable.filter(F.col("anchor") == F.lit(o)))
                      for o in origins]
@@ -340,20 +344,21 @@ def predict_per_step(rows: DataFrame, coefs: DataFrame, cols: list[str]) -> Data
 
 def direct_forecast(spark: SparkSession, base: str, group: str = "LOJA", start=None, end=None,
                     origin: dt.date | None = None, horizon: int = HORIZON_DAYS,
-                    lags: int = LAGS_VALIDATION, train_days: int = 182) -> DataFrame:
+                    lags: int = LAGS_VALIDATION, anchor_step: int = 5) -> DataFrame:
     """Per-store forecast from one linear sub-model per step h = 1..H.
 
-    Trained on anchors before the origin whose targets are before it.
+    Trained on the whole history, from an anchor every `anchor_step` days whose
+    targets are before the origin.
     """
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     origin = origin or default_cut(end)
     series, per, overall = scaled_series(src, group, start, end, origin)
     depth = max(max(SEASONS), lags)
-    lo = max(origin - dt.timedelta(days=horizon + train_days - 1), start + dt.timedelta(days=depth))
+    lo = start + dt.timedelta(days=depth)
     cols = [f"lag_{i}" for i in range(1, lags + 1)] + [f"season_{s}" for s in SEASONS]
     train = (horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
-                           anchors=(F.col("anchor") >= F.lit(lo)) & (F.col("anchor") < F.lit(origin)))
+                           anchors=(F.col("anchor") >= F.lit(lo)) & (F.col("anchor") < F.lit(origin)) & every(lo, anchor_step))
              .filter(F.col("day") < F.lit(origin)))
     coefs = fit_per_step(train, cols)
     at = horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
@@ -455,7 +460,9 @@ def final_model_train(spark: SparkSession, base: str, group: str = "LOJA",
     src = Sources(spark, base)
     data_start, data_end = resolve_window(src)
     end = end or data_end
-    start = start if (start and data_start <= start <= end) else data_start
+    start = start or data_start
+    if not data_start <= start <= end:
+        raise ValueError(f"training would start on {start}; the data cover {data_start} to {end}")
     depth = max(max(SEASONS), lags)
     read_from = max(data_start, start - dt.timedelta(days=depth))
     series, _, _ = scaled_series(src, group, read_from, end, end + dt.timedelta(days=1),
@@ -472,11 +479,11 @@ def final_model_train(spark: SparkSession, base: str, group: str = "LOJA",
              .filter(F.col("y").isNotNull()))
     model = fit_pipeline(train, cols, "gbt", seed)
     lake = lake or Lake(spark)
-    path = f"{lake.root}/models/{version}"
-    model.write().overwrite().save(f"{path}/pipeline")
-    per.write.mode("overwrite").parquet(f"{path}/scaling_store")
-    overall.write.mode("overwrite").parquet(f"{path}/scaling_global")
-    codes.write.mode("overwrite").parquet(f"{path}/store_codes")
+    path = f"{lake.root}/models/{version}/{uuid.uuid4().hex}"  # a version in use is never written over
+    model.write().save(f"{path}/pipeline")
+    per.write.parquet(f"{path}/scaling_store")
+    overall.write.parquet(f"{path}/scaling_global")
+    codes.write.parquet(f"{path}/store_codes")
     stats = train.agg(F.countDistinct("store_code").alias("stores"), F.count(F.lit(1)).alias("rows"))
     meta = stats.select(
         F.lit(version).alias("version"), F.lit(start).cast("date").alias("trained_from"),
@@ -491,11 +498,11 @@ def final_model_train(spark: SparkSession, base: str, group: str = "LOJA",
                              "feature_names"))
 
 
-def current_version(lake: Lake) -> dict | None:
-    """The most recently registered model version, or None."""
+def current_version(lake: Lake, version: str | None = None) -> dict | None:
+    """The model registered last, of this version if one is named, or None."""
     try:
         versions = lake.read_appended("model_versions")
-    except Exception:
+    except LookupError:
         return None
-    row = versions.orderBy(F.col("registered_at").desc()).first()
+    row = versions.where(F.lit(True) if version is None else F.col("version") == version).orderBy(F.col("registered_at").desc()).first()
     return None if row is None else row.asDict()

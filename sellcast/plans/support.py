@@ -72,7 +72,7 @@ def build_market_lag_align(src: Sources) -> DataFrame:
     lags = src.indicator_lags.select(upper_trim("channel_group").alias("channel_group"),
                                      upper_trim("indicator_code").alias("code"), "lag_months")
     months = indicator_months(src.indicator_values)
-    return (months.join(F.broadcast(lags), "code")
+    return (months.join(lags, "code")
             .withColumn("shifted_month", F.add_months("month", F.col("lag_months")))
             .groupBy("channel_group", "code", "shifted_month")
             .agg(F.sum("value").alias("value")))

@@ -144,8 +144,9 @@ class Lake:
         if log is None:
             raise LookupError(f"table {name} does not exist")
         schemas = [r["schema_json"] for r in
-                   log.filter(F.col("kind") == "append").orderBy("committed_at", "version")
-                   .select("schema_json").collect()]
+                   log.filter(F.col("kind") == "append").groupBy("schema_json")
+                   .agg(F.min(F.struct("committed_at", "version")).alias("first"))
+                   .orderBy("first").collect()]
         order: list[str] = []
         fields: list[T.StructField] = []
         for s in schemas:
@@ -154,9 +155,9 @@ class Lake:
                     order.append(f.name)
                     fields.append(f)
         try:
-            df = self.spark.read.option("mergeSchema", "true").parquet(f"{self.path(name)}/rows")
+            # the recorded schema keeps partition values as they were written, "007" included
+            df = self.spark.read.schema(T.StructType(fields)).parquet(f"{self.path(name)}/rows")
         except AnalysisException:
             # every append so far was empty: no data files exist yet
             return self.spark.createDataFrame([], T.StructType(fields))
-        return df.select(*[c for c in order if c in df.columns],
-                         *[c for c in df.columns if c not in order])
+        return df.select(*order)

@@ -232,7 +232,7 @@ def test_consolidation_isolates_failures(spark, lake_dir, sf0001):
 
     loads = default_loads()[3:] + [TableLoad("broken", ("k",), None, broken)]
     out = {r.table_name: r for r in run_loads(spark, sf0001, loads, lake=Lake(spark, lake_dir)).collect()}
-    assert out["store_dim"].ok and out["store_dim"].rows > 0
+    assert out["store_dim_load"].ok and out["store_dim_load"].rows > 0
     assert out["broken"].ok is False and "made-up failure" in out["broken"].error
 
 
