@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sellcast.llm.common import documents, small_enough, text_or_empty
 from sellcast.llm.licence_texts import LICENCES, SPELLINGS
+from sellcast.llm.quality_rules import bound
 
 _COPYRIGHT_LINE = r"(?m)^[\s\p{P}]*+(?:copyright\b(?=.*[0-9©])|\(c\)|©|all rights reserved).*+$"
 _VARIANTS = r"\b(?:" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + r")\b"
@@ -19,12 +20,25 @@ _VARIANTS = r"\b(?:" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + r")\
 
 def canonical(text: Column) -> Column:
     """What counts of a text: words in lower case and standard spelling, one blank apart."""
-    low = F.lower(text)
-    low = F.when(low.rlike(_COPYRIGHT_LINE), F.regexp_replace(low, _COPYRIGHT_LINE, "")).otherwise(low)
-    spelt = low
-    for variant in sorted(SPELLINGS, key=len, reverse=True):
-        spelt = F.regexp_replace(spelt, rf"\b{variant}\b", SPELLINGS[variant])
-    return F.trim(F.regexp_replace(F.when(low.rlike(_VARIANTS), spelt).otherwise(low), r"[^\p{L}\p{N}]++", " "))
+    def spelt(low: Column) -> Column:
+        out = low
+        for variant in sorted(SPELLINGS, key=len, reverse=True):
+            out = F.regexp_replace(out, rf"\b{variant}\b", SPELLINGS[variant])
+        return F.when(low.rlike(_VARIANTS), out).otherwise(low)
+
+    stated = bound(F.lower(text), lambda low: F.when(low.rlike(_COPYRIGHT_LINE), F.regexp_replace(low, _COPYRIGHT_LINE, "")).otherwise(low))
+    return F.trim(F.regexp_replace(bound(stated, spelt), r"[^\p{L}\p{N}]++", " "))
+
+
+def digests_of(text: Column) -> Column:
+    """Digests of the whole text and, if it has several, of each of its lines.
+
+    No rule of the canonical form reaches over the end of a line, so that of the whole
+    text is put together from its lines."""
+    def parts(lines: Column) -> Column:
+        return F.concat(F.array(F.array_join(F.array_remove(lines, ""), " ")), F.when(F.size(lines) > 1, lines).otherwise(F.array()))
+
+    return F.transform(bound(F.transform(F.split(text, "\n"), canonical), parts), lambda body: F.sha2(body, 256))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -39,13 +53,10 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
     hold none; a licence listed twice, or under two names for equal texts, is found
     once, by the first name; repeated rows of documents each give their findings.
     """
-    digests = (licences.select(F.sha2(canonical(text_or_empty("text")), 256).alias("digest"), "licence")
-               .groupBy("digest").agg(F.min("licence").alias("licence")))
-    whole = text_or_empty(text_col)
-    texts = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.concat(F.array(whole), F.when(whole.contains("\n"), F.split(whole, "\n")).otherwise(F.array()))))
-             .withColumn("body", canonical(F.col("col"))).where("body != ''"))
-    return (texts.select("doc_id", F.col("pos").alias("line"), F.sha2("body", 256).alias("digest"))
-            .join(small_enough(digests, 200), "digest").select("doc_id", "line", "licence", "digest"))
+    known = (licences.select(digests_of(text_or_empty("text"))[0].alias("digest"), "licence")
+             .where(F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.min("licence").alias("licence")))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(digests_of(text_or_empty(text_col))).alias("line", "digest"))
+    return texts.join(small_enough(known, 200), "digest").select("doc_id", "line", "licence", "digest")
 
 
 def document_licences(spark: SparkSession, base: str) -> DataFrame:
