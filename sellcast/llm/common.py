@@ -46,3 +46,14 @@ def shuffle_width(spark: SparkSession) -> int:
 def small_enough(df: DataFrame, row_bytes: int, most_bytes: int = 32 << 20) -> DataFrame:
     """df marked for broadcast if its counted rows fit most_bytes, else df as it is."""
     return F.broadcast(df) if df.count() * row_bytes <= most_bytes else df
+
+
+def joined_by_count(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join of rows with keys, whose column n counts the rows of each key.
+
+    Keys with over a thousandth of all counted rows, so a thousand at most, are broadcast:
+    their rows stay where they are, and no task gets all rows of a frequent key."""
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    often = F.broadcast(keys.where(F.col("n") * 1000 > total).drop("n"))
+    rare = keys.where(F.col("n") * 1000 <= total).drop("n")
+    return rows.join(often, on).unionByName(rows.join(often.select(*on), on, "left_anti").join(rare, on))

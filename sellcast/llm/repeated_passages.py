@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellcast.llm.common import documents, shuffle_width, small_enough, text_or_empty, written
+from sellcast.llm.common import documents, joined_by_count, shuffle_width, small_enough, text_or_empty, written
 from sellcast.llm.fingerprints import string_hashes, string_sums, text_slices
 from sellcast.llm.suffixes import suffix_ranks
 
@@ -135,14 +135,14 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = 2000) -> DataFram
     """Spans (key, start, stop) of texts (key, text as bytes) covered by repeated windows."""
     runs = written(texts.mapInArrow(_runs(length), "key long, start int, windows int, least long, digest long"))
     shared = runs.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("n > 1")
-    met = written(runs.join(shared.selectExpr("least", "low != high AS mixed"), "least"))
+    met = written(joined_by_count(runs, written(shared.selectExpr("least", "low != high AS mixed", "n")), ["least"]))
     kinds = met.where("mixed").groupBy("least", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "windows")).alias("one"))
     kinds = written(kinds)
-    crowded = kinds.groupBy("least").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
+    crowded = written(kinds.groupBy("least").agg(F.count(F.lit(1)).alias("n")).withColumn("crowded", F.col("n") > crowd))
     copies = met.where("NOT mixed").unionByName(
-        met.where("mixed").join(kinds.where("n > 1").select("least", "digest"), ["least", "digest"]))
+        joined_by_count(met.where("mixed"), kinds.where("n > 1").select("least", "digest", "n"), ["least", "digest"]))
     # Of equal runs one stands for all: what it shares with others is marked in those.
-    listed = written(kinds.join(crowded, "least").select("one.*", "least", "crowded").groupBy("key", "crowded")
+    listed = written(joined_by_count(kinds.drop("n"), crowded, ["least"]).select("one.*", "least", "crowded").groupBy("key", "crowded")
                      .agg(F.flatten(F.collect_list(F.array(F.col("start").cast("long"), F.col("windows").cast("long"), "least"))).alias("runs")))
     held = "key long, start int, windows int, least long, text binary"
 
