@@ -25,6 +25,8 @@ from sellcast.llm.fingerprints import string_hashes, string_sums, text_slices
 from sellcast.llm.suffixes import suffix_ranks
 
 _KEY_BYTES = 40
+#: Bytes of text that a task holds hashes of at a time.
+_SLICE_BYTES = 1 << 18
 
 
 def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -56,7 +58,7 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, 1 << 20):
+        for rows, data, offsets in text_slices(batches, _SLICE_BYTES):
             text, start, windows, least, digest = runs_of(data, offsets, length)
             yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text)), pa.array(start, pa.int32()), pa.array(windows, pa.int32()),
                                               pa.array(least), pa.array(digest)], names=["key", "start", "windows", "least", "digest"])
@@ -98,7 +100,7 @@ def _spans(keys: np.ndarray, starts: np.ndarray, length: int) -> pa.RecordBatch:
                                       names=["key", "start", "stop"])
 
 
-def _compared(length: int, most: int = 1 << 19):
+def _compared(length: int, most: int = _SLICE_BYTES):
     """Spans found among runs with equal `least`, which come one after the other."""
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         text, start = repeated_windows([r[4] for r in rows], [r[2] for r in rows], length)
@@ -121,7 +123,7 @@ def _compared(length: int, most: int = 1 << 19):
 
 def _digested(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, _SLICE_BYTES):
             windows = rows.column(2).to_numpy()
             text = np.repeat(np.arange(len(rows)), windows)
             inner = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -131,7 +133,7 @@ def _digested(length: int):
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int, crowd: int = 2000) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, crowd: int = 1000) -> DataFrame:
     """Spans (key, start, stop) of texts (key, text as bytes) covered by repeated windows."""
     runs = written(texts.mapInArrow(_runs(length), "key long, start int, windows int, least long, digest long"))
     shared = runs.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("n > 1")
@@ -173,7 +175,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (rows.slice(i, 256) for rows in batches for i in range(0, len(rows), 256)):
         kept = [b"".join(text[a:b] for a, b in zip([0, *(bounds or [])[1::2]], [*(bounds or [])[::2], len(text)]))
                 for bounds, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(map(len, kept), pa.int64()), pa.array(kept, pa.binary())],
