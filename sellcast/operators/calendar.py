@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,19 @@ def calendar(spark: SparkSession, start, end, name: str = "day") -> DataFrame:
             .select(F.explode(F.when(s <= e, F.sequence(s, e))).alias(name)))
 
 
+def calendar_columns(day: str = "day") -> list[Column]:
+    """Weekday and ISO week as places on a circle, so that the last lies beside the
+    first, and a flag for each quarter."""
+    out = []
+    for name, place, length in (("dow", F.weekday(day), 7), ("week", F.weekofyear(day) - 1, 52)):
+        angle = place * (2 * math.pi / length)
+        out += [F.round(F.sin(angle), 6).alias(f"{name}_sin"), F.round(F.cos(angle), 6).alias(f"{name}_cos")]
+    return out + [(F.quarter(day) == q).cast("int").alias(f"quarter_{q}") for q in range(1, 5)]
+
+
+CALENDAR_COLUMNS = ["dow_sin", "dow_cos", "week_sin", "week_cos", *(f"quarter_{q}" for q in range(1, 5))]
+
+
 def month_starts(spark: SparkSession, first, last, name: str = "month") -> DataFrame:
     """First day of every month from the month of `first` to that of `last`."""
     s, e = F.trunc(_date_lit(first), "MM"), F.trunc(_date_lit(last), "MM")

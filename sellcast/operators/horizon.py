@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellcast.operators.calendar import CALENDAR_COLUMNS, calendar_columns
 from sellcast.operators.features import offset_name
 
 SEASONS = (7, 28)
@@ -28,7 +29,7 @@ def horizon_frame(dense: DataFrame, key: str, day: str, value: str, horizon: int
 
     Features: lag_1..lag_k (value i days before the anchor), the last value
     of the same weekday and of the same 28-day phase, 7- and 28-day means,
-    h, weekday of the target day, and covariate_o = covariate at target
+    h, weekday and calendar columns of the target day, and covariate_o = covariate at target
     day + o for each offset.  y is the value on the target day (null beyond
     the series).
     """
@@ -60,6 +61,7 @@ def horizon_frame(dense: DataFrame, key: str, day: str, value: str, horizon: int
         feats.append(window_mean.alias(f"mean_{s}"))
     feats.append(F.col("h").cast("double").alias("h_f"))
     feats.append(F.dayofweek("day").cast("double").alias("weekday"))
+    feats += [c.cast("double").alias(name) for c, name in zip(calendar_columns("day"), CALENDAR_COLUMNS)]
     if covariate is not None and offsets:
         for o in offsets:
             feats.append(F.element_at("_cov", F.col("h") + (o - lo)).cast("double")
@@ -72,7 +74,7 @@ def feature_names(lags: int, covariate: str | None = None, offsets: Sequence[int
     names = [f"lag_{i}" for i in range(1, lags + 1)]
     for s in SEASONS:
         names += [f"season_{s}", f"mean_{s}"]
-    names += ["h_f", "weekday"]
+    names += ["h_f", "weekday", *CALENDAR_COLUMNS]
     if covariate is not None:
         names += [offset_name(covariate, o) for o in offsets]
     return names

@@ -33,6 +33,7 @@ from sellcast.plans.ingest import build_store_dim
 from sellcast.plans.series import (
     build_store_holidays, channel_target, default_cut, densify, resolve_window,
 )
+from sellcast.plans.support import support_by_day
 from sellcast.sources.lake import Lake
 from sellcast.sources.tables import Sources
 
@@ -73,14 +74,16 @@ def scaled_series(src: Sources, group: str, start, end, fit_before: dt.date,
 
 
 def model_frame(series: DataFrame, codes: DataFrame, horizon: int, lags: int,
-                offsets: Sequence[int], anchors) -> DataFrame:
+                offsets: Sequence[int], anchors, support: DataFrame) -> DataFrame:
+    """Training or fold rows; `support` has the shared covariates of each target day."""
     frame = horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
                           covariate="hol", offsets=offsets, anchors=anchors)
-    return frame.join(codes, "store_code", "left").na.fill(-1, CODE_COLUMNS)
+    return (frame.join(F.broadcast(support), "day", "left")
+            .join(codes, "store_code", "left").na.fill(-1, CODE_COLUMNS))
 
 
-def input_columns(lags: int, offsets: Sequence[int]) -> list[str]:
-    return feature_names(lags, "hol", offsets) + CODE_COLUMNS
+def input_columns(lags: int, offsets: Sequence[int], metrics: Sequence[str]) -> list[str]:
+    return feature_names(lags, "hol", offsets) + CODE_COLUMNS + list(metrics)
 
 
 def _assembler(cols: list[str]) -> VectorAssembler:
@@ -164,15 +167,20 @@ def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group:
         spark, base, start, end, first_origin)
     series, per, overall = scaled_series(src, group, start, end, first_origin)
     codes = store_codes(build_store_dim(src.shops), first_origin)
-    cols = input_columns(lags, offsets)
+    support, metrics = support_by_day(src, group, start, end)
+    cols = input_columns(lags, offsets, metrics)
     depth = max(max(SEASONS), lags)
-    folds = model_frame(series, codes, horizon, lags, offsets,
-                        F.col("anchor").isin(*origins)).filter(F.col("day") <= F.lit(end))
-    usable = folds.filter(F.col("history_days") >= depth)
+    # one linear rule for all stores holds in original units, not in each store's own scale
+    unscaled = series.withColumn("scaled", F.col("target").cast("double"))
 
-    def train_rows(origin: dt.date, steps: int = horizon, apart: int = anchor_step) -> DataFrame:
-        fr = model_frame(series, codes, steps, lags, offsets,
-                         (F.col("anchor") >= F.lit(train_lo)) & (F.col("anchor") < F.lit(origin)) & every(train_lo, apart))
+    def fold_rows(data: DataFrame, at: Sequence[dt.date]) -> DataFrame:
+        return model_frame(data, codes, horizon, lags, offsets, F.col("anchor").isin(*at),
+                           support).filter(F.col("day") <= F.lit(end))
+
+    def train_rows(data: DataFrame, origin: dt.date, steps: int, apart: int) -> DataFrame:
+        fr = model_frame(data, codes, steps, lags, offsets,
+                         (F.col("anchor") >= F.lit(train_lo)) & (F.col("anchor") < F.lit(origin)) & every(train_lo, apart),
+                         support)
         return fr.filter((F.col("day") < F.lit(origin)) & (F.col("history_days") >= depth))
 
     def fit_predict(kind: str, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -181,20 +189,21 @@ def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group:
             return predict_network(test, net, cols)
         return fit_pipeline(train, cols, kind, seed).transform(test.na.fill(0.0, cols))
 
+    def forecasts(kind: str, before: dt.date, at: Sequence[dt.date]) -> DataFrame:
+        """Folds of the origins `at`, forecast by a model of the days before `before`."""
+        enough = F.col("history_days") >= depth
+        if kind == "linear":
+            return _linear_recursive(train_rows(unscaled, before, 1, 1), fold_rows(unscaled, at).filter(enough), lags,
+                                     horizon).select("store_code", "anchor", "day", "prediction")
+        out = fit_predict(kind, train_rows(series, before, horizon, anchor_step), fold_rows(series, at).filter(enough))
+        return _restore(out.select("store_code", "anchor", "day", "prediction"), per, overall).drop("unseen")
+
     actual = series.select("store_code", "day", F.col("target").alias("actual"))
+    folds = fold_rows(series, origins)
     rows, skipped = [], []
     for kind in kinds:
-        if kind == "linear":
-            preds = _linear_recursive(train_rows(first_origin, 1, 1), usable, lags, horizon)
-        elif refit == "each":
-            parts = [fit_predict(kind, train_rows(o), usable.filter(F.col("anchor") == F.lit(o)))
-                     for o in origins]
-            preds = parts[0]
-            for p in parts[1:]:
-                preds = preds.unionByName(p)
-        else:
-            preds = fit_predict(kind, train_rows(first_origin), usable)
-        preds = _restore(preds.select("store_code", "anchor", "day", "prediction"), per, overall)
+        preds = (_union([forecasts(kind, o, [o]) for o in origins]) if refit == "each"
+                 else forecasts(kind, first_origin, origins))
         rows.append(preds.join(actual, ["store_code", "day"])
                     .filter(F.col("actual").isNotNull())
                     .select("day", "prediction", "actual", "store_code", F.lit(kind).alias("model"),
@@ -472,9 +481,10 @@ def final_model_train(spark: SparkSession, base: str, group: str = "LOJA",
     series = apply_minmax(series.drop("scaled", "lo", "hi", "unseen"), ["store_code"], "target",
                           per, overall)
     codes = store_codes(build_store_dim(src.shops), end + dt.timedelta(days=1))
-    cols = input_columns(lags, offsets)
+    support, metrics = support_by_day(src, group, start, end)
+    cols = input_columns(lags, offsets, metrics)
     anchors_in = F.col("anchor").between(F.lit(start), F.lit(end))
-    train = (model_frame(series, codes, horizon, lags, offsets, anchors_in)
+    train = (model_frame(series, codes, horizon, lags, offsets, anchors_in, support)
              .filter((F.col("day") <= F.lit(end)) & (F.col("history_days") >= min(depth, lags)))
              .filter(F.col("y").isNotNull()))
     model = fit_pipeline(train, cols, "gbt", seed)

@@ -12,7 +12,7 @@ from sellcast.config import (
     CHANNEL_GROUPS, CONTEXT_DAYS, COVARIATE_OFFSETS_DEPLOY, FILL_LEVELS, HORIZON_DAYS,
     LAGS_VALIDATION, STATIC_ATTRIBUTES,
 )
-from sellcast.operators.calendar import calendar, dense_grid, labels
+from sellcast.operators.calendar import calendar, calendar_columns, dense_grid, labels
 from sellcast.operators.features import (
     add_lags, add_offsets, apply_minmax, apply_ordinal, fit_ordinal, invert_minmax,
     minmax_stats, offset_name,
@@ -316,3 +316,10 @@ def last_sales_day(spark: SparkSession, base: str, start=None, end=None) -> Data
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     return build_last_sales_day(build_sales_daily(src, start, end), start, end)
+
+
+def calendar_features(spark: SparkSession, base: str, margin_months: int = 3) -> DataFrame:
+    """Calendar inputs of the models for every day of the sales and a margin around them."""
+    start, end = resolve_window(Sources(spark, base))
+    days = calendar(spark, F.add_months(F.lit(start), -margin_months), F.add_months(F.lit(end), margin_months))
+    return days.select("day", *calendar_columns())

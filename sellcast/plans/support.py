@@ -139,6 +139,22 @@ def build_covariate_margin(dense: DataFrame, start: dt.date, end: dt.date,
     return carry_forward_back(joined, ["metric"], "day", "value").select("metric", "day", "value")
 
 
+def support_by_day(src: Sources, group: str, start: dt.date, end: dt.date,
+                   metrics: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """One row per day and one column per support metric of a channel group, and the
+    metrics' names; `metrics` fixes the columns.
+
+    Indicators keep their nearest known value on days without one.  The size is bounded
+    by the window and the metric catalogue.
+    """
+    long = (build_support_features(src, start, end).filter(F.col("channel_group") == group)
+            .select(F.translate("metric", ".`", "__").alias("metric"), "day", "value").checkpoint())
+    if metrics is None:
+        metrics = sorted(r[0] for r in long.select("metric").distinct().collect())
+    filled = build_covariate_margin(long, start, end, months=0)
+    return filled.groupBy("day").pivot("metric", metrics).agg(F.first("value")).checkpoint(), metrics
+
+
 # --------------------------------------------------------------------------
 # indicators
 # --------------------------------------------------------------------------

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from sellcast.plans.models import final_model_train
-from sellcast.plans.scoring import batch_scoring
+from sellcast.plans.scoring import batch_scoring, rejects_table
 from sellcast.sources.lake import Lake
 
 
@@ -26,7 +28,18 @@ def test_versions_scored_on_one_date_coexist(spark, sf0001, lake_dir):
     counts = {r.version_model: r["count"] for r in lake.read_appended("forecasts").groupBy("version_model").count().collect()}
     assert counts == {"007": first, "008": first}
     assert lake.read_appended("model_versions").count() == 2  # scoring an old version trains nothing
+    names = set(lake.read_appended("model_versions").first().feature_names)
+    assert {"week_sin", "quarter_4", "national_holiday", "key_date"} <= names
+    assert {"campaign", "promotion", "market"} <= {n.split(":")[0] for n in names}
     with pytest.raises(LookupError):
         batch_scoring(spark, sf0001, version="009", lake=lake)
     with pytest.raises(ValueError, match="trained for"):
         batch_scoring(spark, sf0001, group="E-COMMERCE", version="007", lake=lake)
+
+
+def test_clean_rerun_clears_the_rejects(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    name = rejects_table(dt.date(2025, 1, 1), "VENDA DIRETA", "007")
+    rejects = spark.createDataFrame([("12", "no_prediction")], "store_code string, reason string")
+    assert lake.overwrite(rejects, name).count() == 1
+    assert lake.overwrite(rejects.where("false"), name).count() == 0
