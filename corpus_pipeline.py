@@ -36,8 +36,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, of the smallest id, of each group of near copies."""
-    return _without(docs, near_copies(docs).where("doc_id != component_id"))
+    """One document, of the smallest id, of each group that shares four fifths of its five-word shingles."""
+    return _without(docs, near_copies(docs, percent=80, width=5).where("doc_id != component_id"))
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) |
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _FOLDED = np.where(np.isin(np.arange(256), list(range(65, 91))), np.arange(256) + 32, np.arange(256))
 _WORD_VALUES = np.where(_WHITE, np.uint64(0), _VALUES[_FOLDED])
-_PLACES = np.random.default_rng(8).integers(1, 1 << 63, 4, dtype=np.uint64) | np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -61,8 +60,8 @@ def string_hashes(sums: np.ndarray, starts: np.ndarray | slice, stops: np.ndarra
     return mixed((sums[stops] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's runs of four words, A-Z in lower case.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = 4) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of `width` words, A-Z in lower case.
 
     A text of fewer words has one, of all of them; a text without words has none.
     """
@@ -76,12 +75,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         return [np.zeros(0, np.uint64)] * (len(offsets) - 1)
     values = np.add.reduceat(_WORD_VALUES[data] * powers(_BASE, len(data)), starts)
     words = mixed(values * powers(_INVERSE, len(data))[starts])
-    runs = np.zeros(len(words), np.uint64)
-    runs[:len(words) - 3] = mixed(sum(words[k:len(words) - 3 + k] * _PLACES[k] for k in range(4))) if len(words) > 3 else 0
+    places = np.random.default_rng(8).integers(1, 1 << 63, width, dtype=np.uint64) | np.uint64(1)
+    full = max(0, len(words) - width + 1)
+    runs = mixed(sum(words[k:full + k] * places[k] for k in range(width)))
     bounds, out = np.searchsorted(starts, offsets), []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if b - a > 3:
-            out.append(np.unique(runs[a:b - 3]))
+        if b - a >= width:
+            out.append(np.unique(runs[a:b - width + 1]))
         else:
-            out.append(mixed((words[a:b] * _PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else np.zeros(0, np.uint64))
+            out.append(mixed((words[a:b] * places[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else np.zeros(0, np.uint64))
     return out

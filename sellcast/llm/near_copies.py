@@ -1,4 +1,4 @@
-"""Near copies of documents: similarity join on shingles of four words.
+"""Near copies of documents: similarity join on shingles of a few words.
 
 Texts with equal shingle sets are folded first.  Keys of several least hashes bring
 together the sets that may be similar; each such neighbourhood gets every set once and
@@ -11,6 +11,7 @@ group is compared with all parts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,40 +25,54 @@ from sellcast.llm.components import components
 from sellcast.llm.fingerprints import mixed, shingle_sets, text_slices
 from sellcast.llm.signature_tree import connect
 
-_KEYS, _EACH = 30, 6
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 31, (_KEYS, _EACH), dtype=np.uint32) | np.uint32(1)
+
+def _key_factors(percent: int) -> np.ndarray:
+    """Factors (key, least hash): so many keys that a pair at the threshold misses all of them once in a million.
+
+    More least hashes make a key rarer among unlike sets; there are up to six, as long as
+    such a pair still shares three keys in ten."""
+    same = percent / 100
+    each = next(n for n in range(6, 0, -1) if n == 1 or same ** n >= 0.3)
+    keys = math.ceil(math.log(1e-6) / math.log1p(-same ** each)) if same < 1 else 1
+    return np.random.default_rng(11).integers(1, 1 << 31, (keys, each), dtype=np.uint32) | np.uint32(1)
 
 
 def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(percent: int, width: int):
     """Size, id and keys of each text's shingle set."""
-    for rows, data, offsets in text_slices(batches):
-        sets = shingle_sets(data, offsets)
-        sizes = np.array([len(s) for s in sets])
-        full = np.flatnonzero(sizes)
-        keys = np.zeros((len(full), _KEYS), np.uint64)
-        if len(full):
-            hashes = (np.concatenate([sets[i] for i in full]) >> np.uint64(32)).astype(np.uint32)
-            starts = np.cumsum(sizes[full]) - sizes[full]
-            for k, factors in enumerate(_FACTORS):
-                for factor in factors:
-                    least = np.minimum.reduceat(hashes * factor ^ factor, starts)
-                    keys[:, k] = mixed(keys[:, k] + least + np.uint64(k + 1))
-        found = [None] * len(sets)
-        for i, own in zip(full.tolist(), keys.view(np.int64).tolist()):
-            found[i] = own
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                                          pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set", "keys"])
-
-
-def _hood_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_slices(batches):
-        sets = shingle_sets(data, offsets)
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                                          pa.array([s.tobytes() for s in sets], pa.binary())], names=["hood", "set", "shingles"])
+    all_factors = _key_factors(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            sets = shingle_sets(data, offsets, width)
+            sizes = np.array([len(s) for s in sets])
+            full = np.flatnonzero(sizes)
+            keys = np.zeros((len(full), len(all_factors)), np.uint64)
+            if len(full):
+                hashes = (np.concatenate([sets[i] for i in full]) >> np.uint64(32)).astype(np.uint32)
+                starts = np.cumsum(sizes[full]) - sizes[full]
+                for k, factors in enumerate(all_factors):
+                    for factor in factors:
+                        least = np.minimum.reduceat(hashes * factor ^ factor, starts)
+                        keys[:, k] = mixed(keys[:, k] + least + np.uint64(k + 1))
+            found = [None] * len(sets)
+            for i, own in zip(full.tolist(), keys.view(np.int64).tolist()):
+                found[i] = own
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                                              pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set", "keys"])
+    return run
+
+
+def _hood_sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            sets = shingle_sets(data, offsets, width)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())], names=["hood", "set", "shingles"])
+    return run
 
 
 def _linked(percent: int):
@@ -114,17 +129,18 @@ def _links(near: DataFrame, percent: int, part: int) -> DataFrame:
     return whole.unionByName(first).unionByName(second)
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, part: int = 4000) -> DataFrame:
-    """Groups of documents linked by shingle sets with a Jaccard similarity of `percent` or more.
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, part: int = 4000,
+                width: int = 4) -> DataFrame:
+    """Groups of documents linked by sets of `width`-word shingles with a Jaccard similarity of `percent` or more.
 
     Returns a row per input row: doc_id, n_shingles and component_id, the smallest id
-    reachable by links.  A text of one to three words has them as its one shingle; texts
+    reachable by links.  A text of fewer than `width` words has them as its one shingle; texts
     without words, and null ones, have none and stay alone.  Rows that repeat an id or a
     text are linked through equal sets.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).cast("binary").alias("text"))
     schema = texts.select("doc_id").schema.add("n_shingles", "long").add("set", "long").add("keys", T.ArrayType(T.LongType()))
-    found = written(texts.mapInArrow(_summaries, schema))
+    found = written(texts.mapInArrow(_summaries(percent, width), schema))
     keys = found.where("set IS NOT NULL").dropDuplicates(["set"]).select("set", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     hoods = components(keys.join(shared, "key").select(F.col("set").alias("a"), "b"))
@@ -133,7 +149,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one = found.join(hoods, "set").groupBy("set", "hood").agg(F.min("doc_id").alias("one"))
     chosen = small_enough(written(one.select("one", "hood")), 32)
     near = texts.join(chosen, F.col("doc_id") == F.col("one")).select("hood", "text")
-    sets = near.mapInArrow(_hood_sets, "hood long, set long, shingles binary").where("set IS NOT NULL").dropDuplicates(["hood", "set"])
+    sets = near.mapInArrow(_hood_sets(width), "hood long, set long, shingles binary").where("set IS NOT NULL").dropDuplicates(["hood", "set"])
     groups = components(_links(sets, percent, part))
     named = found.join(groups, found["set"] == groups["node"], "left").withColumn("group", F.coalesce("component", "set"))
     least = named.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, dissimilar_documents, run
 from sellcast.llm.common import written
+from tests.llm.conftest import make
 
 
 def test_stages_keep_clean_documents_and_columns(spark, sf0001):
@@ -26,3 +27,10 @@ def test_odd_rows(spark, odd_docs, no_docs, sf0001):
             result = stage(spark, docs, sf0001)
             assert result.count() <= docs.count() or name == "packing"
             assert name == "packing" or result.columns == docs.columns
+
+
+def test_copies_with_two_words_in_a_hundred_changed_are_dropped(spark, sf0001):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    docs = make(spark, [" ".join(words), " ".join(changed), " ".join(reversed(words))])
+    assert {r.doc_id for r in dissimilar_documents(spark, docs, sf0001).collect()} == {1, 3}

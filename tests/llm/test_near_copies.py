@@ -11,13 +11,13 @@ from sellcast.llm.signature_tree import connect
 from tests.llm.conftest import make
 
 
-def shingles(text):
+def shingles(text, width=4):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
-    return {tuple(words[i:i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
 
 
-def brute(rows):
-    sets = {d: shingles(t) for d, t in rows}
+def brute(rows, percent=85, width=4):
+    sets = {d: shingles(t, width) for d, t in rows}
     group = {d: d for d in sets}
 
     def find(x):
@@ -27,10 +27,10 @@ def brute(rows):
     docs = sorted(sets, key=lambda d: len(sets[d]))
     for i, a in enumerate(docs):
         for b in docs[i + 1:]:
-            if 85 * len(sets[b]) > 100 * len(sets[a]):
+            if percent * len(sets[b]) > 100 * len(sets[a]):
                 break
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 x, y = sorted((find(a), find(b)))
                 group[y] = x
     return {(d, len(s), find(d)) for d, s in sets.items()}
@@ -57,6 +57,12 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert near_copies(no_docs).count() == 0
 
 
+def test_wider_shingles_and_lower_threshold(spark, odd_docs):
+    docs = odd_docs.unionByName(make(spark, [*texts(), "one two three four", "One two three FOUR"], 100))
+    want = brute([(r.doc_id, r.text) for r in docs.collect()], 80, 5)
+    assert result(near_copies(docs, percent=80, width=5)) == want
+
+
 def test_large_neighbourhoods_are_split(spark):
     docs = make(spark, texts())
     assert result(near_copies(docs, part=10)) == brute([(r.doc_id, r.text) for r in docs.collect()])
