@@ -1,8 +1,8 @@
 """Rule-based and likelihood-based quality filter, all in DataFrame functions.
 
-Every document gets text statistics and a verdict.  The n-grams are the last three
-characters of each word, hashed into buckets, which are counted once over the
-trusted documents and once over the whole corpus.
+Every document gets text statistics and a verdict.  The n-grams are all words and
+all pairs of neighbouring words, hashed into buckets, which are counted once over
+the trusted documents and once over the whole corpus.
 The log-likelihood ratio between the two multinomials, averaged over a
 document's n-grams, tells how much likelier trusted text makes it.
 """
@@ -69,33 +69,39 @@ def text_statistics(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(F.substring(word, -3, 3)), F.lit(buckets))
+def _ngrams(words: Column, buckets: int) -> Column:
+    """Buckets of each word and of each word with the next one; the last stands before the end, an empty word."""
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.hash(*parts), F.lit(buckets))
+
+    return bound(words, lambda ws: F.concat(F.transform(ws, lambda w: bucket(w)),
+                                            F.transform(ws, lambda w, i: bucket(w, F.coalesce(F.get(ws, i + 1), F.lit(""))))))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      buckets: int = 1 << 14, prior: float = 0.1) -> list[float]:
+                      buckets: int = 1 << 16, prior: float = 0.1, usual: int = 100) -> list[float]:
     """log p(bucket | trusted) - log p(bucket | corpus) for each bucket.
 
     The trusted multinomial is mixed with a share `prior` of the corpus, so what
-    trusted text never holds costs the same whatever the size of the tables.
+    trusted text never holds costs the same whatever the size of the tables.  Each bucket
+    counts as seen `usual` more times in trusted and other text alike, so rare n-grams say little.
     """
     marked = small_enough(trusted.select(F.col(trusted.columns[0]).alias("trusted_id")).distinct(), 16)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     counts = (texts.join(marked, F.col("id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().cast("long").alias("own"), F.explode(F.split("text", WHITE_RUN)).alias("word"))
-              .where("word != ''").groupBy(_bucket(F.col("word"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("own")))
+              .select(F.col("trusted_id").isNotNull().cast("long").alias("own"), F.explode(_ngrams(words_of(F.col("text")), buckets)).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("own")))
     found = {r["bucket"]: (r["own"], r["n"]) for r in counts.collect()}  # at most `buckets` rows
     own_total, total = (max(1, sum(v[k] for v in found.values())) for k in (0, 1))
 
     def ratio(own: int, n: int) -> float:
-        return math.log((1 - prior) * (own / own_total) / (n / total) + prior) if n else 0.0
+        return math.log((1 - prior) * (own / own_total + usual / total) / ((n + usual) / total) + prior) if n else 0.0
 
     return [ratio(*found.get(b, (0, 0))) for b in range(buckets)]
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  threshold: float = -0.3, buckets: int = 1 << 14) -> DataFrame:
+                  threshold: float = -0.03, buckets: int = 1 << 16) -> DataFrame:
     """Statistics and verdict for every document.
 
     `trusted` holds the ids of trusted documents in its first column.  Returns a row
@@ -108,15 +114,15 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     return judged(docs, likelihood_ratios(docs, trusted, id_col, text_col, buckets), id_col, text_col, threshold)
 
 
-def judged(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text", threshold: float = -0.3) -> DataFrame:
+def judged(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text", threshold: float = -0.03) -> DataFrame:
     """quality_rules with likelihood ratios at hand; the id column may hold whole rows."""
     buckets = len(ratios)
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
-    total = F.aggregate("words", F.lit(0.0), lambda s, w: s + F.get(table, _bucket(w, buckets)))
+    total = F.aggregate(_ngrams(F.col("words"), buckets), F.lit(0.0), lambda s, b: s + F.get(table, b))
     stats = (docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
              .withColumn("words", words_of(F.col("text")))
              .select("doc_id", *[c.alias(n) for n, c in text_statistics(F.col("text"), F.col("words")).items()],
-                     F.when(F.size("words") > 0, total / F.size("words")).otherwise(0.0).alias("ratio")))
+                     F.when(F.size("words") > 0, total / (2 * F.size("words"))).otherwise(0.0).alias("ratio")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (stats.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)))

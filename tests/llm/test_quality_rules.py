@@ -32,6 +32,14 @@ def test_empty(no_docs):
     assert quality_rules(no_docs, no_docs.select("doc_id")).count() == 0
 
 
+def test_word_order_and_repeats_count(spark):
+    words = [f"w{i}ing" for i in range(30)]
+    said_often = [w for w in words[:6] for _ in range(5)]
+    docs = make(spark, [" ".join(x) for x in (words, words[::-1], said_often) for _ in range(60)])
+    kept = {r.doc_id for r in quality_rules(docs, docs.where("doc_id <= 60").select("doc_id")).where("kept").collect()}
+    assert kept == set(range(1, 61))
+
+
 def test_verdicts_agree_with_reviewers(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     assert trusted_documents(spark, sf001).count() == sum(labels.values())
