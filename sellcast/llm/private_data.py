@@ -1,11 +1,11 @@
 """Finding and masking personal data, all in DataFrame functions.
 
 Addresses, network numbers, card and phone numbers are found by pattern and checked.
-Around them, terms can give a person away without any number: corpus co-occurrence
-tells how far.  For each term seen beside the same value in several different
-passages, the information it gives about that value is weighed against what is
-needed to name the value outright; terms above the threshold are masked wherever
-they stand.
+Other terms of a document can give a person away without any number: corpus
+co-occurrence tells how far.  For each term seen in several different texts with the
+same value, wherever it stands in them, the information it gives about that value is
+weighed against what is needed to name the value outright; terms above the threshold
+are masked wherever they stand.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellcast.llm.common import documents, small_enough, text_or_empty, written
-from sellcast.llm.quality_rules import WHITE_RUN, bound
+from sellcast.llm.quality_rules import WHITE_RUN, bound, words_of
 
 _ADDRESS = "A-Za-z0-9._%+-"
 #: Kind of value and its pattern.  Guards before a run and possessive runs only save
@@ -26,6 +26,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
+_MARKS = 4
 _SPAN = "struct<start:int,end:int,value:string>"
 _NO_SPANS = f"array<{_SPAN}>"
 
@@ -86,13 +87,33 @@ def _beside(text: Column, span: Column, reach: int = 3, width: int = 80) -> Colu
     return F.array_remove(F.array_distinct(F.concat(before, after)), "")
 
 
+def _other_terms(text: Column, spans: Column) -> Column:
+    """Distinct words of a text that are no part of its values."""
+    rest = F.aggregate(spans, text, lambda left, span: F.replace(left, span["value"], F.lit(" ")))
+    return F.array_intersect(words_of(text), words_of(rest))
+
+
+def _marks(text: Column) -> Column:
+    """Least hashes of three words in a row: near copies have most of them in common, different texts few or none."""
+    threes = bound(words_of(text), lambda words: F.transform(words, lambda w, i: F.xxhash64(
+        w, F.coalesce(F.get(words, i + 1), F.lit("")), F.coalesce(F.get(words, i + 2), F.lit("")))))
+    return bound(threes, lambda hashes: F.array(*[F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(k)))) for k in range(_MARKS)]))
+
+
 def revealing_terms(found: DataFrame, texts: DataFrame, threshold: float, support: int) -> DataFrame:
     """Terms that give at least `threshold` of the information that names a value."""
-    beside = (found.select("key", F.explode(F.concat(*PATTERNS)).alias("span"), "text")
-              .select("key", F.col("span.value").alias("value"), _beside(F.col("text"), F.col("span")).alias("terms"))
-              .select("key", "value", F.xxhash64("terms").alias("passage"), F.explode("terms").alias("term")))
-    pairs = written(beside.groupBy("value", "term").agg(F.countDistinct("key").alias("together"), F.countDistinct("passage").alias("passages"))
-                    .where(F.col("passages") >= support).select("value", "term", "together"))
+    spans = F.concat(*PATTERNS)
+    places = found.select("key", F.explode(spans).alias("span"), "text").select(F.col("span.value").alias("value"), _beside(F.col("text"), F.col("span")).alias("terms"))
+    # A value in fewer places can't have `support` passages with any term.
+    often = small_enough(written(places.groupBy("value").count().where(F.col("count") >= support).select("value")), 100)
+    beside = (places.join(often, "value").select("value", F.xxhash64("terms").alias("passage"), F.explode("terms").alias("term"))
+              .groupBy("value", "term").agg(F.countDistinct("passage").alias("passages")))
+    whole = (found.select(F.array_distinct(F.transform(spans, lambda s: s["value"])).alias("values"), _other_terms(F.col("text"), spans).alias("terms"), _marks(F.col("text")).alias("marks"))
+             .select(F.explode("values").alias("value"), "terms", "marks").join(often, "value")
+             .select("value", F.explode("terms").alias("term"), *[F.col("marks")[k].alias(f"mark{k}") for k in range(_MARKS)])
+             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together"), F.sort_array(F.array(*[F.countDistinct(f"mark{k}") for k in range(_MARKS)]))[_MARKS // 2].alias("different")))
+    pairs = written(whole.join(beside, ["value", "term"], "left")
+                    .where(F.greatest("different", "passages") >= support).select("value", "term", "together"))
     if pairs.isEmpty():
         return pairs.select("term")
     n = texts.select("key").distinct().count()
@@ -116,8 +137,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns a row per input row: doc_id, text (null as empty), one array of (start,
     end, value) for each kind - email, ip, card, phone - and for revealing terms.
-    A term needs `support` different passages beside one value, so copies of a
-    document reveal nothing new.  Texts without personal data have empty arrays;
+    A term needs `support` different texts that hold it with one value, or passages
+    with it beside the value, so copies of a document reveal nothing new.  Texts without personal data have empty arrays;
     repeated rows are each treated alike; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")).withColumn("key", F.xxhash64("text"))

@@ -52,6 +52,16 @@ def test_terms_that_reveal_a_value(spark):
     assert not any(spans(personal_data(copies, threshold=0.8), ("term",)).values())
 
 
+def test_terms_far_from_the_value(spark):
+    far = [f"Zorro {' '.join(f'w{i}x{k}' for k in range(30))}.\nMail (x@y.org) the" for i in range(5)]
+    docs = make(spark, [*far, "Zorro rides the hill", *[f"the hill {i}" for i in range(40)]])
+    found = spans(personal_data(docs, threshold=0.8), ("term",))
+    assert found[1][0] == ("term", 0, 5) and found[6] == [("term", 0, 5)] and found[7] == []
+    near = [far[0].replace(f"w0x{k}", "changed") for k in (5, 15, 25)]
+    copies = make(spark, [*near, "Zorro rides", *[f"the hill {i}" for i in range(40)]])
+    assert not any(spans(personal_data(copies, threshold=0.8), ("term",)).values())
+
+
 def test_mask(spark):
     rows = mask(make(spark, ["to é@x ab@c.de, or +49 123 45678!", None, "plain"])).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["to é@x [EMAIL], or [PHONE]!", None, "plain"]
