@@ -51,7 +51,7 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @lru_cache(maxsize=1)
-def rank_encoder(content: str, most: int = 1_000_000) -> PieceEncoder:
+def rank_encoder(content: str, most: int = 50_000) -> PieceEncoder:
     """Encoder for a rank file; one is kept for the tasks that a worker process runs after another."""
     import regex
     ranks = parse_ranks(content)

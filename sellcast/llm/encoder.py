@@ -27,20 +27,27 @@ def safe_pieces(text: str) -> list[str]:
 
 
 class _Pieces(dict):
+    """Ids of pieces met lately: a full table becomes the older one, which is asked before a piece is encoded again."""
+
     def __init__(self, encode, prefix: str, most: int):
-        self.encode, self.prefix, self.most = encode, prefix, most
+        self.encode, self.prefix, self.most, self.older = encode, prefix, most, {}
 
     def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            found = array("I", self.encode(self.prefix + piece)).tobytes()
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
-        found = self[piece] = array("I", self.encode(self.prefix + piece)).tobytes()
+        if len(piece) < 100:  # long pieces hardly ever return
+            self[piece] = found
         return found
 
 
 class PieceEncoder:
-    """Ids of a text as little-endian unsigned 32-bit integers; keeps at most 2 x `most` pieces."""
+    """Ids of a text as little-endian unsigned 32-bit integers; keeps at most 4 x `most` pieces."""
 
-    def __init__(self, encode, most: int = 400_000):
+    def __init__(self, encode, most: int = 50_000):
         self.after_blank, self.whole = _Pieces(encode, " ", most), _Pieces(encode, "", most)
 
     def __call__(self, text: str) -> bytes:
@@ -53,7 +60,7 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def file_encoder(content: str, most: int = 1_000_000) -> PieceEncoder:
+def file_encoder(content: str, most: int = 50_000) -> PieceEncoder:
     """Encoder for the JSON form of a byte-level BPE tokenizer; special tokens in a text are plain text.
 
     One is kept for the tasks that a worker process runs after another."""
