@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 #: White space followed by a blank: texts that hold one are cut more carefully.
 _LOOSE = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
@@ -59,12 +60,45 @@ class PieceEncoder:
         return (self.whole[first] if first else b"") + b"".join(map(self.after_blank.__getitem__, rest))
 
 
+#: Byte-level vocabularies write printable bytes as they are and the others as the signs from 256 on.
+_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+_SIGN_OF_BYTE = dict(zip(sorted({*range(256)} - {*_PRINTABLE}), range(256, 512)))
+
+
+class _FileWords:
+    """Ids of a piece from the JSON form of a byte-level BPE tokenizer.
+
+    The split pattern parts letters from the signs after them and lines from each other.
+    Plain words, most of all pieces, so go straight to the merges."""
+
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = True
+        self.merges, self.signs = self.tokenizer.model.tokenize, {}
+
+    def _encode(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _signs(self, piece: str) -> list[int]:
+        if piece not in self.signs and len(self.signs) < 10_000:
+            self.signs[piece] = self._encode(piece)
+        return self.signs[piece] if piece in self.signs else self._encode(piece)
+
+    def __call__(self, piece: str) -> list[int]:
+        line, end, rest = piece.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self(line) + self._signs(end) + self(rest)
+        stem = piece.rstrip(punctuation)
+        if not stem.removeprefix(" ").isalpha():
+            return self._encode(piece)
+        found = [token.id for token in self.merges(stem.encode().decode("latin-1").translate(_SIGN_OF_BYTE))]
+        return found if stem == piece else found + self._signs(piece[len(stem):])
+
+
 @lru_cache(maxsize=1)
 def file_encoder(content: str, most: int = 50_000) -> PieceEncoder:
     """Encoder for the JSON form of a byte-level BPE tokenizer; special tokens in a text are plain text.
 
     One is kept for the tasks that a worker process runs after another."""
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids, most)
+    return PieceEncoder(_FileWords(content), most)

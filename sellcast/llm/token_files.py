@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +25,14 @@ from sellcast.llm.common import documents, shared_folder, text_or_empty
 from sellcast.llm.encoder import file_encoder
 from sellcast.llm.wavelet import WaveletMatrix
 
-_SHARD = "part int, shard int, n_tokens long, zeros array<long>, planes array<binary>, ranks array<binary>, lengths array<long>"
+_SHARD = "part int, shard int, n_tokens long, zeros array<long>, planes binary, ranks binary, lengths array<long>"
 
 
 def _shards(tokenizer_json, schema: pa.Schema, end_id: int, shard_tokens: int):
     def shard(number: int, ids: list, tokens: list[bytes]) -> pa.RecordBatch:
         matrix = WaveletMatrix.of(np.frombuffer(b"".join(tokens), "<u4"))
-        row = (TaskContext.get().partitionId(), number, matrix.size, matrix.zeros, [p.tobytes() for p in matrix.planes],
-               [r.tobytes() for r in matrix.ranks], [len(t) // 4 for t in tokens], ids)
+        row = (TaskContext.get().partitionId(), number, matrix.size, matrix.zeros, matrix.planes.tobytes(), matrix.ranks.tobytes(),
+               [len(t) // 4 for t in tokens], ids)
         return pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(row, schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,16 +125,8 @@ def count_token(spark: SparkSession, path: str, token: int) -> int:
     return spark.read.parquet(path).mapInArrow(run, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(2).to_pylist()
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                          pa.array(map(zlib.crc32, ids), pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-
 def stored_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents written as token files and read back: place, length and checksum."""
     path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(documents(spark, base), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = read_documents(spark, path)
-    return rows.mapInArrow(_checksums, rows.select("doc_id", "start").schema.add("n_tokens", "long").add("ids_crc32", "long"))
+    return read_documents(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -16,25 +16,27 @@ class WaveletMatrix:
     of 512 bits, so that a step to the next plane costs a few machine words.
     """
 
-    def __init__(self, size: int, zeros: list[int], planes: list[bytes], ranks: list[bytes]):
+    def __init__(self, size: int, zeros: list[int], planes: bytes, ranks: bytes):
         self.size, self.zeros = size, zeros
-        self.planes = [np.frombuffer(p, "<u8") for p in planes]
-        self.ranks = [np.frombuffer(r, "<u4") for r in ranks]
+        self.planes = np.frombuffer(planes, "<u8").reshape(len(zeros), -1)
+        self.ranks = np.frombuffer(ranks, "<u4").reshape(len(zeros), -1)
 
     @classmethod
     def of(cls, numbers: np.ndarray) -> WaveletMatrix:
         size, zeros, planes, ranks = len(numbers), [], [], []
         room = (size // _BLOCK + 1) * _BLOCK
-        for digit in reversed(range(max(int(numbers.max(initial=0)).bit_length(), 1))):
-            ones = (numbers >> digit & 1).astype(bool)
+        digits = max(int(numbers.max(initial=0)).bit_length(), 1)
+        numbers = numbers.astype(np.uint16 if digits <= 16 else np.uint32)
+        for digit in reversed(range(digits)):
+            ones = numbers & numbers.dtype.type(1 << digit) != 0
             plane = np.packbits(np.pad(ones, (0, room - size)), bitorder="little")
             blocks = np.bitwise_count(plane.view("<u8")).reshape(-1, _BLOCK // 64).sum(axis=1, dtype=np.uint32)
             planes.append(plane.tobytes())
             ranks.append((np.cumsum(blocks, dtype=np.uint32) - blocks).astype("<u4").tobytes())
-            left = numbers[~ones]
+            left = np.compress(~ones, numbers)
             zeros.append(len(left))
-            numbers = np.concatenate([left, numbers[ones]])
-        return cls(size, zeros, planes, ranks)
+            numbers = np.concatenate([left, np.compress(ones, numbers)])
+        return cls(size, zeros, b"".join(planes), b"".join(ranks))
 
     def _ones(self, level: int, at: np.ndarray) -> np.ndarray:
         """Set bits of a plane before each place."""
@@ -95,8 +97,8 @@ class WaveletMatrix:
         found = np.zeros(self.size, np.uint32)
         for level in reversed(range(len(self.zeros))):
             ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").astype(bool)
+            found[self.zeros[level]:] |= np.uint32(1 << (len(self.zeros) - 1 - level))
             above = np.empty_like(found)
-            above[~ones] = found[:self.zeros[level]]
-            above[ones] = found[self.zeros[level]:] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            above[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])] = found
             found = above
         return found
