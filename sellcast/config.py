@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
 
 # The three channel groups every dense grid and support table is built for.
 CHANNEL_GROUPS: tuple[str, ...] = ("LOJA", "VENDA DIRETA", "E-COMMERCE")
@@ -43,19 +42,3 @@ GATE_MAX_RMSE = 10000.0
 TRAINING_START = _dt.date(2019, 1, 1)
 COVARIATE_OFFSETS_DEPLOY: tuple[int, ...] = (0, 1, 2, 3)
 COVARIATE_OFFSETS_VALIDATION: tuple[int, ...] = (0, -1, -2, -3)
-
-
-@dataclass(frozen=True)
-class RunConfig:
-    """Parameters of one training, backtest or scoring run."""
-
-    channel_group: str = "LOJA"
-    start: _dt.date | None = None
-    end: _dt.date | None = None
-    horizon: int = HORIZON_DAYS
-    context_days: int = CONTEXT_DAYS
-    lags: int = LAGS_VALIDATION
-    covariate_offsets: tuple[int, ...] = COVARIATE_OFFSETS_VALIDATION
-    version: str = "v1"
-    seed: int = 7
-    levels: tuple[tuple[str, str], ...] = field(default=FILL_LEVELS)

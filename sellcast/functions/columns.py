@@ -60,11 +60,6 @@ def local_date_of_iso(c: Column | str) -> Column:
     return F.to_date(F.substring(col_of(c), 1, 10))
 
 
-def iso_with_offset_to_timestamp(c: Column | str) -> Column:
-    """Instant of an ISO-8601 text with a zone offset (session zone applies)."""
-    return F.to_timestamp(col_of(c), "yyyy-MM-dd'T'HH:mm:ssXXX")
-
-
 def municipality_from_calendar_id(c: Column | str) -> Column:
     """Municipality code of a 'BR' + digits calendar id, else null."""
     t = F.trim(col_of(c))

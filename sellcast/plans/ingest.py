@@ -159,18 +159,18 @@ def build_campaign_days(campaigns: DataFrame, campaign_products: DataFrame) -> D
             .select("campaign_group", "product_number", "day").distinct())
 
 
+#: Which version of a promotion, and of a promotion's item, counts: columns by weight, the greatest first.
+PROMOTION_ORDER = ("updated_at", "description", "start_yyyymmdd", "end_yyyymmdd")
+ITEM_ORDER = ("updated_at", "apportion", "discount_pct", "quantity")
+
+
 def build_latest_promotion(promotions: DataFrame) -> DataFrame:
-    return latest_per_key(promotions, ["promo_id"], [
-        F.col("updated_at").desc_nulls_last(), F.col("description").desc_nulls_last(),
-        F.col("start_yyyymmdd").desc_nulls_last(), F.col("end_yyyymmdd").desc_nulls_last()])
+    return latest_per_key(promotions, ["promo_id"], [F.col(c).desc_nulls_last() for c in PROMOTION_ORDER])
 
 
 def build_latest_promotion_item(items: DataFrame) -> DataFrame:
     kept = items.filter(F.col("promo_id").isNotNull() & F.col("product_code").isNotNull())
-    return latest_per_key(kept, ["promo_id", "product_code"], [
-        F.col("updated_at").desc_nulls_last(), F.col("apportion").desc_nulls_last(),
-        F.col("discount_pct").desc_nulls_last(), F.col("quantity").desc_nulls_last()]
-    ).select("promo_id", "product_code", "quantity", "updated_at", "apportion", "discount_pct")
+    return latest_per_key(kept, ["promo_id", "product_code"], [F.col(c).desc_nulls_last() for c in ITEM_ORDER]).select("promo_id", "product_code", "quantity", "updated_at", "apportion", "discount_pct")
 
 
 def build_promotion_days(promotions: DataFrame, items: DataFrame) -> DataFrame:
@@ -206,10 +206,6 @@ def build_national_holidays(sheet: DataFrame) -> DataFrame:
                     upper_trim("holiday_name").alias("holiday_name")))
 
 
-def key_feast_names() -> list[str]:
-    return list(KEY_FEASTS)
-
-
 # --------------------------------------------------------------------------
 # code checks
 # --------------------------------------------------------------------------

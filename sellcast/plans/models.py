@@ -1,308 +1,24 @@
-"""Forecasting models on MLlib: global boosted trees, random forest and linear
-candidates evaluated walk-forward, feed-forward networks compared with the
-boosted model on the same folds, per-step direct models, recursive rollout,
-per-store models, and the final model registered as a version."""
+"""Forecasting models beside the global one: linear sub-models per horizon step, a linear
+rule rolled forward, and a small model per store."""
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellcast.config import (
-    COVARIATE_OFFSETS_DEPLOY, COVARIATE_OFFSETS_VALIDATION, HORIZON_DAYS, LAGS_FINAL,
-    LAGS_VALIDATION,
-)
-from sellcast.functions.columns import month_label
-from sellcast.operators.calendar import month_starts
-from sellcast.operators.features import apply_minmax, apply_ordinal, fit_ordinal, minmax_stats
-from sellcast.operators.horizon import SEASONS, feature_names, horizon_frame
-from sellcast.operators.network import fit_network, predict_network
-from sellcast.plans.evaluate import build_forecast_bias, build_metrics_monthly
-from sellcast.plans.ingest import build_store_dim
-from sellcast.plans.series import (
-    build_store_holidays, channel_target, default_cut, densify, resolve_window,
-)
-from sellcast.plans.support import support_by_day
+from sellcast.config import HORIZON_DAYS, LAGS_VALIDATION
+from sellcast.operators.features import apply_minmax, invert_minmax, minmax_stats
+from sellcast.operators.horizon import SEASONS, horizon_frame
+from sellcast.plans.series import channel_target, default_cut, densify, resolve_window
 from sellcast.sources.lake import Lake
 from sellcast.sources.tables import Sources
 
-CODE_ATTRIBUTES = ("cluster", "state", "store_type", "store_model")
-CODE_COLUMNS = [f"code_{a}" for a in CODE_ATTRIBUTES]
-
-# Feed-forward network candidates: model name -> hidden layer widths.
-NETWORKS: dict[str, tuple[int, ...]] = {
-    "network_2x32": (32, 32),
-    "network_4x32": (32, 32, 32, 32),
-}
-
-
-# --------------------------------------------------------------------------
-# model inputs
-# --------------------------------------------------------------------------
-def store_codes(dim: DataFrame, cut: dt.date) -> DataFrame:
-    fit = dim.filter(F.col("active") & (F.col("opened_on") < F.lit(cut)))
-    out = dim.select("store_code", *CODE_ATTRIBUTES)
-    for a in CODE_ATTRIBUTES:
-        out = apply_ordinal(out, a, fit_ordinal(fit, a))
-    return out.select("store_code", *CODE_COLUMNS)
-
-
-def scaled_series(src: Sources, group: str, start, end, fit_before: dt.date,
-                  cov_end: dt.date | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Dense target with holiday flag, scaled per store on days < fit_before.
-
-    Returns (series, per-store stats, global stats).
-    """
-    dense = densify(src, channel_target(src, group, start, end).checkpoint(), start, end).checkpoint()
-    per, overall = minmax_stats(dense, ["store_code"], "target", F.col("day") < F.lit(fit_before))
-    hol = build_store_holidays(src, start, cov_end or end).withColumnRenamed("holiday", "hol")
-    scaled = apply_minmax(dense, ["store_code"], "target", per, overall)
-    series = (scaled.join(hol, ["store_code", "day"], "left")
-              .withColumn("hol", F.coalesce(F.col("hol").cast("double"), F.lit(0.0))))
-    return series.checkpoint(), per, overall
-
-
-def model_frame(series: DataFrame, codes: DataFrame, horizon: int, lags: int,
-                offsets: Sequence[int], anchors, support: DataFrame) -> DataFrame:
-    """Training or fold rows; `support` has the shared covariates of each target day."""
-    frame = horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
-                          covariate="hol", offsets=offsets, anchors=anchors)
-    return (frame.join(F.broadcast(support), "day", "left")
-            .join(codes, "store_code", "left").na.fill(-1, CODE_COLUMNS))
-
-
-def input_columns(lags: int, offsets: Sequence[int], metrics: Sequence[str]) -> list[str]:
-    return feature_names(lags, "hol", offsets) + CODE_COLUMNS + list(metrics)
-
-
-def _assembler(cols: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
-
-
-def regressor(kind: str, seed: int):
-    if kind == "gbt":
-        return GBTRegressor(labelCol="y", featuresCol="features", maxIter=20, maxDepth=5,
-                            stepSize=0.1, seed=seed)
-    if kind == "forest":
-        return RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=30,
-                                     maxDepth=8, seed=seed)
-    if kind == "linear":
-        return LinearRegression(labelCol="y", featuresCol="features", regParam=1e-6)
-    raise ValueError(kind)
-
-
-def fit_pipeline(train: DataFrame, cols: list[str], kind: str, seed: int) -> PipelineModel:
-    rows = train.filter(F.col("y").isNotNull()).na.fill(0.0, cols)
-    return Pipeline(stages=[_assembler(cols), regressor(kind, seed)]).fit(rows)
-
-
-def _restore(df: DataFrame, per: DataFrame, overall: DataFrame, pred: str = "prediction") -> DataFrame:
-    stats = (df.join(per, "store_code", "left").crossJoin(F.broadcast(overall))
-             .withColumn("unseen", F.col("lo").isNull())
-             .withColumn("lo", F.coalesce("lo", "g_lo")).withColumn("hi", F.coalesce("hi", "g_hi")))
-    return (stats.withColumn(pred, F.col(pred) * (F.col("hi") - F.col("lo")) + F.col("lo"))
-            .drop("lo", "hi", "g_lo", "g_hi"))
-
-
-# --------------------------------------------------------------------------
-# walk-forward backtests
-# --------------------------------------------------------------------------
-def _fold_setup(spark, base, start, end, first_origin):
-    src = Sources(spark, base)
-    start, end = resolve_window(src, start, end)
-    first_origin = first_origin or default_cut(end)
-    origins = [r[0] for r in month_starts(spark, first_origin, end).collect()]
-    depth = max(max(SEASONS), LAGS_FINAL)
-    return src, start, end, first_origin, origins, start + dt.timedelta(days=depth)
-
-
-def every(first: dt.date, step: int):
-    """Anchors `step` days apart; no multiple of seven, so that they meet every weekday."""
-    return F.pmod(F.datediff("anchor", F.lit(first)), F.lit(step)) == 0
-
-
-def backtest(spark: SparkSession, base: str, kind: str = "gbt", group: str = "LOJA",
-             start=None, end=None, first_origin: dt.date | None = None,
-             horizon: int = HORIZON_DAYS, lags: int = LAGS_VALIDATION,
-             offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, anchor_step: int = 9,
-             refit: str = "once", version: str = "v1", seed: int = 7,
-             lake: Lake | None = None) -> DataFrame:
-    """Walk-forward backtest of one global model over all stores.
-
-    The store scaling is fitted on days before the first origin; the model is
-    fitted once on the whole history before it, from an anchor every
-    `anchor_step` days (their horizons overlap, so each day is a target several
-    times), or again for every origin with refit='each'.  Every feature of a
-    fold row comes from days before its origin.  Stores without enough
-    history for an origin are skipped and written to a report table.
-    """
-    return backtest_models(spark, base, (kind,), group, start, end, first_origin, horizon,
-                           lags, offsets, anchor_step, refit, version, seed, lake)
-
-
-def backtest_models(spark: SparkSession, base: str, kinds: Sequence[str], group: str = "LOJA",
-                    start=None, end=None, first_origin: dt.date | None = None,
-                    horizon: int = HORIZON_DAYS, lags: int = LAGS_VALIDATION,
-                    offsets: Sequence[int] = COVARIATE_OFFSETS_VALIDATION, anchor_step: int = 9,
-                    refit: str = "once", version: str = "v1", seed: int = 7,
-                    lake: Lake | None = None) -> DataFrame:
-    """Backtest several model kinds on one shared series, scaling and fold set.
-
-    Every kind sees exactly the same training anchors and fold rows, so their
-    errors compare like for like.  Results are appended in one write, one
-    partition per (version, model).
-    """
-    src, start, end, first_origin, origins, train_lo = _fold_setup(
-        spark, base, start, end, first_origin)
-    series, per, overall = scaled_series(src, group, start, end, first_origin)
-    codes = store_codes(build_store_dim(src.shops), first_origin)
-    support, metrics = support_by_day(src, group, start, end)
-    cols = input_columns(lags, offsets, metrics)
-    depth = max(max(SEASONS), lags)
-    # one linear rule for all stores holds in original units, not in each store's own scale
-    unscaled = series.withColumn("scaled", F.col("target").cast("double"))
-
-    def fold_rows(data: DataFrame, at: Sequence[dt.date]) -> DataFrame:
-        return model_frame(data, codes, horizon, lags, offsets, F.col("anchor").isin(*at),
-                           support).filter(F.col("day") <= F.lit(end))
-
-    def train_rows(data: DataFrame, origin: dt.date, steps: int, apart: int) -> DataFrame:
-        fr = model_frame(data, codes, steps, lags, offsets,
-                         (F.col("anchor") >= F.lit(train_lo)) & (F.col("anchor") < F.lit(origin)) & every(train_lo, apart),
-                         support)
-        return fr.filter((F.col("day") < F.lit(origin)) & (F.col("history_days") >= depth))
-
-    def fit_predict(kind: str, train: DataFrame, test: DataFrame) -> DataFrame:
-        if kind in NETWORKS:
-            net = fit_network(train, cols, hidden=NETWORKS[kind], seed=seed)
-            return predict_network(test, net, cols)
-        return fit_pipeline(train, cols, kind, seed).transform(test.na.fill(0.0, cols))
-
-    def forecasts(kind: str, before: dt.date, at: Sequence[dt.date]) -> DataFrame:
-        """Folds of the origins `at`, forecast by a model of the days before `before`."""
-        enough = F.col("history_days") >= depth
-        if kind == "linear":
-            return _linear_recursive(train_rows(unscaled, before, 1, 1), fold_rows(unscaled, at).filter(enough), lags,
-                                     horizon).select("store_code", "anchor", "day", "prediction")
-        out = fit_predict(kind, train_rows(series, before, horizon, anchor_step), fold_rows(series, at).filter(enough))
-        return _restore(out.select("store_code", "anchor", "day", "prediction"), per, overall).drop("unseen")
-
-    actual = series.select("store_code", "day", F.col("target").alias("actual"))
-    folds = fold_rows(series, origins)
-    rows, skipped = [], []
-    for kind in kinds:
-        preds = (_union([forecasts(kind, o, [o]) for o in origins]) if refit == "each"
-                 else forecasts(kind, first_origin, origins))
-        rows.append(preds.join(actual, ["store_code", "day"])
-                    .filter(F.col("actual").isNotNull())
-                    .select("day", "prediction", "actual", "store_code", F.lit(kind).alias("model"),
-                            month_label("anchor").alias("month"), F.lit(version).alias("version")))
-        skipped.append(folds.filter(F.col("history_days") < depth).select(
-            "store_code", F.col("anchor").alias("origin")).distinct()
-            .withColumn("reason", F.lit("short_history")).withColumn("model", F.lit(kind)))
-    lake = lake or Lake(spark)
-    lake.append(_union(skipped).withColumn("version", F.lit(version)), "backtest_skipped",
-                partition_by=["version", "model"], replace_partitions=True)
-    stored = lake.append(_union(rows), "backtest_results", partition_by=["version", "model"],
-                         replace_partitions=True)
-    return (stored.filter((F.col("version") == version) & F.col("model").isin(*kinds))
-            .select("day", "prediction", "actual", "store_code", "model", "month", "version"))
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _linear_recursive(train: DataFrame, folds: DataFrame, lags: int, horizon: int) -> DataFrame:
-    """One-step linear model on lags, rolled forward over the horizon."""
-    one_step = train.filter(F.col("h") == 1)
-    cols = [f"lag_{i}" for i in range(1, lags + 1)]
-    lr = fit_pipeline(one_step, cols, "linear", 0).stages[-1]
-    weights = [float(lr.intercept)] + [float(c) for c in lr.coefficients]
-    anchors = folds.filter(F.col("h") == 1).select(
-        "store_code", "anchor", F.array(*[F.col(f"lag_{i}") for i in range(lags, 0, -1)]).alias("_hist"))
-    rolled = rollout(anchors, "_hist", weights, horizon)
-    return (folds.select("store_code", "anchor", "day", "h")
-            .join(rolled, ["store_code", "anchor", "h"]))
-
-
-def rollout(anchors: DataFrame, hist: str, weights: Sequence[float], horizon: int) -> DataFrame:
-    """Recursive rollout of y(t) = w0 + sum_i w_i y(t - i) inside one SQL
-    expression: the state is the last k values (oldest first)."""
-    k = len(weights) - 1
-    init = F.struct(F.col(hist).cast("array<double>").alias("w"),
-                    F.array().cast("array<double>").alias("p"))
-
-    def step(acc, _):
-        nxt = F.lit(weights[0])
-        for i in range(1, k + 1):
-            nxt = nxt + F.lit(weights[i]) * F.coalesce(F.element_at(acc["w"], k - i + 1), F.lit(0.0))
-        return F.struct(F.concat(F.slice(acc["w"], 2, k), F.array(nxt)).alias("w"),
-                        F.concat(acc["p"], F.array(nxt)).alias("p"))
-
-    out = anchors.withColumn("_r", F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step))
-    return out.select("store_code", "anchor", F.posexplode("_r.p").alias("_pos", "prediction")
-                      ).select("store_code", "anchor", (F.col("_pos") + 1).cast("int").alias("h"),
-                               "prediction")
-
-
-def backtest_gbt(spark: SparkSession, base: str) -> DataFrame:
-    return backtest(spark, base, "gbt")
-
-
-def linear_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return backtest(spark, base, "linear").drop("version")
-
-
-def forest_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return backtest(spark, base, "forest").drop("version")
-
-
-def compare_with_boosted(rows: DataFrame, boosted: str = "gbt") -> DataFrame:
-    """Per model and month: mean per-store RMSE and sMAPE, pooled RMSE and
-    MAE, stores and rows, the error relative to the boosted model of the same
-    month, and whether the model beats it."""
-    err = F.col("actual") - F.col("prediction")
-    pooled = rows.groupBy("model", "month").agg(
-        F.sqrt(F.avg(err * err)).alias("pooled_rmse"), F.avg(F.abs(err)).alias("mae"),
-        F.count(F.lit(1)).alias("rows"))
-    metrics = build_metrics_monthly(rows).join(pooled, ["model", "month"])
-    ref = metrics.filter(F.col("model") == boosted).select(
-        "month", F.col("rmse").alias("_ref_rmse"))
-    out = metrics.join(ref, "month", "left")
-    return out.select(
-        "model", "month", "rmse", "smape", "pooled_rmse", "mae", "stores", "rows",
-        (F.col("rmse") / F.col("_ref_rmse")).alias("rmse_vs_boosted"),
-        (F.col("rmse") < F.col("_ref_rmse")).alias("beats_boosted"))
-
-
-def store_forecast_bias(spark: SparkSession, base: str, kind: str = "gbt", **kw) -> DataFrame:
-    """Systematic over- and under-forecasting per store and month of the
-    walk-forward backtest of one model kind."""
-    return build_forecast_bias(backtest(spark, base, kind, **kw))
-
-
-def deep_network_backtest(spark: SparkSession, base: str, networks: Sequence[str] = tuple(NETWORKS),
-                          version: str = "v1", **kw) -> DataFrame:
-    """Walk-forward comparison of the feed-forward networks with the boosted
-    model: same folds, same scaling, same error measures."""
-    rows = backtest_models(spark, base, ("gbt", *networks), version=version, **kw)
-    return compare_with_boosted(rows.drop("version"))
-
 
 # --------------------------------------------------------------------------
 # direct per-step models and recursive rollout
@@ -351,29 +67,45 @@ def predict_per_step(rows: DataFrame, coefs: DataFrame, cols: list[str]) -> Data
     return joined.withColumn("prediction", pred).drop("beta")
 
 
+def rollout(anchors: DataFrame, hist: str, weights: Sequence[float], horizon: int) -> DataFrame:
+    """Recursive rollout of y(t) = w0 + sum_i w_i y(t - i) inside one SQL
+    expression: the state is the last k values (oldest first)."""
+    k = len(weights) - 1
+    init = F.struct(F.col(hist).cast("array<double>").alias("w"),
+                    F.array().cast("array<double>").alias("p"))
+
+    def step(acc, _):
+        nxt = F.lit(weights[0])
+        for i in range(1, k + 1):
+            nxt = nxt + F.lit(weights[i]) * F.coalesce(F.element_at(acc["w"], k - i + 1), F.lit(0.0))
+        return F.struct(F.concat(F.slice(acc["w"], 2, k), F.array(nxt)).alias("w"),
+                        F.concat(acc["p"], F.array(nxt)).alias("p"))
+
+    out = anchors.withColumn("_r", F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step))
+    return out.select("store_code", "anchor", F.posexplode("_r.p").alias("_pos", "prediction")
+                      ).select("store_code", "anchor", (F.col("_pos") + 1).cast("int").alias("h"),
+                               "prediction")
+
+
 def direct_forecast(spark: SparkSession, base: str, group: str = "LOJA", start=None, end=None,
                     origin: dt.date | None = None, horizon: int = HORIZON_DAYS,
-                    lags: int = LAGS_VALIDATION, anchor_step: int = 5) -> DataFrame:
-    """Per-store forecast from one linear sub-model per step h = 1..H.
-
-    Trained on the whole history, from an anchor every `anchor_step` days whose
-    targets are before the origin.
-    """
+                    lags: int = LAGS_VALIDATION) -> DataFrame:
+    """Per-store forecast from one linear sub-model per step h = 1..H, each trained on
+    every day before the origin that has a whole history `h` days earlier."""
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     origin = origin or default_cut(end)
-    series, per, overall = scaled_series(src, group, start, end, origin)
-    depth = max(max(SEASONS), lags)
-    lo = start + dt.timedelta(days=depth)
+    dense = densify(src, channel_target(src, group, start, end), start, end)
+    per_store, overall = minmax_stats(dense, ["store_code"], "target", F.col("day") < F.lit(origin))
+    series = apply_minmax(dense, ["store_code"], "target", per_store, overall).checkpoint()
+    lo = start + dt.timedelta(days=max(max(SEASONS), lags))
     cols = [f"lag_{i}" for i in range(1, lags + 1)] + [f"season_{s}" for s in SEASONS]
-    train = (horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
-                           anchors=(F.col("anchor") >= F.lit(lo)) & (F.col("anchor") < F.lit(origin)) & every(lo, anchor_step))
-             .filter(F.col("day") < F.lit(origin)))
-    coefs = fit_per_step(train, cols)
-    at = horizon_frame(series, "store_code", "day", "scaled", horizon, lags,
-                       anchors=F.col("anchor") == F.lit(origin))
-    pred = _restore(predict_per_step(at, coefs, cols), per, overall)
-    return pred.select("store_code", "h", "day", F.coalesce("prediction", F.lit(0.0)).alias("prediction"))
+    train = horizon_frame(series, "store_code", "day", "scaled", horizon, lags, anchors=F.col("anchor").between(F.lit(lo), F.date_sub(F.lit(origin), 1)))
+    coefs = fit_per_step(train.filter(F.col("day") < F.lit(origin)), cols)
+    at = horizon_frame(series, "store_code", "day", "scaled", horizon, lags, anchors=F.col("anchor") == F.lit(origin))
+    scales = series.groupBy("store_code").agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    scaled = predict_per_step(at, coefs, cols).withColumnRenamed("prediction", "scaled")
+    return invert_minmax(scaled.join(scales, "store_code"), "scaled", "prediction").select("store_code", "h", "day", "prediction")
 
 
 DEFAULT_RECURSIVE_WEIGHTS = (0.0, 0.4, 0.2, 0.1, 0.1, 0.2)
@@ -389,7 +121,6 @@ def recursive_forecast(spark: SparkSession, base: str, group: str = "LOJA", star
     origin = origin or default_cut(end)
     dense = densify(src, channel_target(src, group, start, end), start, end)
     k = len(weights) - 1
-    from pyspark.sql import Window
     w = Window.partitionBy("store_code").orderBy("day")
     hist = F.array(*[F.lag("target", i).over(w) for i in range(k, 0, -1)])
     anchors = (dense.select("store_code", "day", hist.alias("_hist"))
@@ -410,10 +141,12 @@ _PER_STORE_SCHEMA = T.StructType([
 
 def per_store_models(spark: SparkSession, base: str, group: str = "LOJA", start=None, end=None,
                      origin: dt.date | None = None, horizon: int = HORIZON_DAYS,
-                     lags: int = 7) -> DataFrame:
+                     lags: int = 7, lake: Lake | None = None) -> DataFrame:
     """Fit a small ridge autoregression on each store's own series (days
     before the origin) and roll it over the horizon.
 
+    Stores with too short a series get no forecast; the table store_models_skipped names them.
+
     Each group is one store's daily series, bounded by the window length;
     the fit is a few numpy operations inside the group's task.
     """
@@ -429,7 +162,7 @@ def per_store_models(spark: SparkSession, base: str, group: str = "LOJA", start=
         code = pdf["store_code"].iloc[0]
         days = [origin + dt.timedelta(days=i) for i in range(horizon)]
         if len(y) <= lags + 1:
-            preds = np.full(horizon, y[-1] if len(y) else 0.0)
+            preds = np.full(horizon, np.nan)
         else:
             x = np.column_stack([np.ones(len(y) - lags)] +
                                 [y[lags - i:len(y) - i] for i in range(1, lags + 1)])
@@ -445,74 +178,7 @@ def per_store_models(spark: SparkSession, base: str, group: str = "LOJA", start=
         return pd.DataFrame({"store_code": code, "h": np.arange(1, horizon + 1, dtype="int32"),
                              "day": days, "prediction": preds, "model": "store_ar"})
 
-    return dense.groupBy("store_code").applyInPandas(fit_one, _PER_STORE_SCHEMA)
-
-
-# --------------------------------------------------------------------------
-# final model and versions
-# --------------------------------------------------------------------------
-FINAL_WINDOW_START = dt.date(2024, 10, 1)
-
-
-def final_model_train(spark: SparkSession, base: str, group: str = "LOJA",
-                      start: dt.date | None = FINAL_WINDOW_START, end=None,
-                      horizon: int = HORIZON_DAYS, lags: int = LAGS_FINAL,
-                      offsets: Sequence[int] = COVARIATE_OFFSETS_DEPLOY, version: str = "v1",
-                      seed: int = 7, lake: Lake | None = None) -> DataFrame:
-    """Fit the global boosted model on [start, end] and register it.
-
-    The series before `start` is read too, so the first anchors have their
-    lags; targets and scaling come from the window itself.  Saves the
-    pipeline and the scaling statistics under the version and appends a row
-    to the model versions table.
-    """
-    src = Sources(spark, base)
-    data_start, data_end = resolve_window(src)
-    end = end or data_end
-    start = start or data_start
-    if not data_start <= start <= end:
-        raise ValueError(f"training would start on {start}; the data cover {data_start} to {end}")
-    depth = max(max(SEASONS), lags)
-    read_from = max(data_start, start - dt.timedelta(days=depth))
-    series, _, _ = scaled_series(src, group, read_from, end, end + dt.timedelta(days=1),
-                                 cov_end=end + dt.timedelta(days=horizon + max(offsets)))
-    in_window = F.col("day").between(F.lit(start), F.lit(end))
-    per, overall = minmax_stats(series, ["store_code"], "target", in_window)
-    series = apply_minmax(series.drop("scaled", "lo", "hi", "unseen"), ["store_code"], "target",
-                          per, overall)
-    codes = store_codes(build_store_dim(src.shops), end + dt.timedelta(days=1))
-    support, metrics = support_by_day(src, group, start, end)
-    cols = input_columns(lags, offsets, metrics)
-    anchors_in = F.col("anchor").between(F.lit(start), F.lit(end))
-    train = (model_frame(series, codes, horizon, lags, offsets, anchors_in, support)
-             .filter((F.col("day") <= F.lit(end)) & (F.col("history_days") >= min(depth, lags)))
-             .filter(F.col("y").isNotNull()))
-    model = fit_pipeline(train, cols, "gbt", seed)
-    lake = lake or Lake(spark)
-    path = f"{lake.root}/models/{version}/{uuid.uuid4().hex}"  # a version in use is never written over
-    model.write().save(f"{path}/pipeline")
-    per.write.parquet(f"{path}/scaling_store")
-    overall.write.parquet(f"{path}/scaling_global")
-    codes.write.parquet(f"{path}/store_codes")
-    stats = train.agg(F.countDistinct("store_code").alias("stores"), F.count(F.lit(1)).alias("rows"))
-    meta = stats.select(
-        F.lit(version).alias("version"), F.lit(start).cast("date").alias("trained_from"),
-        F.lit(end).cast("date").alias("trained_to"), "stores", "rows",
-        F.array(*[F.lit(c) for c in cols]).alias("feature_names"),
-        F.lit(json.dumps({"group": group, "horizon": horizon, "lags": lags,
-                          "offsets": list(offsets)})).alias("settings"),
-        F.lit(path).alias("path"), F.current_timestamp().alias("registered_at"))
-    stored = lake.append(meta, "model_versions")
-    return (stored.filter(F.col("version") == version).orderBy(F.col("registered_at").desc())
-            .limit(1).select("version", "trained_from", "trained_to", "stores", "rows",
-                             "feature_names"))
-
-
-def current_version(lake: Lake, version: str | None = None) -> dict | None:
-    """The model registered last, of this version if one is named, or None."""
-    try:
-        versions = lake.read_appended("model_versions")
-    except LookupError:
-        return None
-    row = versions.where(F.lit(True) if version is None else F.col("version") == version).orderBy(F.col("registered_at").desc()).first()
-    return None if row is None else row.asDict()
+    found = dense.groupBy("store_code").applyInPandas(fit_one, _PER_STORE_SCHEMA).checkpoint()
+    short = F.col("prediction").isNull() | F.isnan("prediction")
+    (lake or Lake(spark)).overwrite(found.filter(short).select("store_code").distinct(), "store_models_skipped", keys=["store_code"])
+    return found.filter(~short)

@@ -91,7 +91,7 @@ def build_training_set(src: Sources, group: str, start, end) -> DataFrame:
     hol = build_store_holidays(src, start, end).select(
         "store_code", "day", F.col("holiday").cast("double").alias("is_holiday"))
     support = (build_support_features(src, start, end).filter(F.col("channel_group") == group)
-               .select("metric", "day", "value"))
+               .select("metric", "day", "value").checkpoint())
     metrics = sorted(r[0] for r in support.select("metric").distinct().collect())
     # one row per day of the window, one column per metric: bounded by the
     # window length and the metric catalog, so it is broadcast to the spine

@@ -4,17 +4,21 @@ promotion flags, national holidays, key dates and lagged market indicators."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellcast.config import CHANNEL_GROUPS, HORIZON_DAYS, KEY_FEASTS
-from sellcast.functions.columns import default_word, local_date_of_iso, upper_trim
-from sellcast.operators.calendar import calendar, labels
+from sellcast.functions.columns import default_word, local_date_of_iso, parse_yyyymmdd, upper_trim, whole_number
+from sellcast.operators.calendar import calendar, labels, month_starts
 from sellcast.operators.fill import carry_forward_back
-from sellcast.operators.reshape import melt_numeric, pivot_sum, unpivot_keep_nulls
+from sellcast.operators.intervals import covered_days, latest_per_key
+from sellcast.operators.reshape import pivot_sum, unpivot_keep_nulls
 from sellcast.plans.ingest import (
-    build_campaign_days, build_material_dim, build_national_holidays, build_promotion_days,
+    ITEM_ORDER, PROMOTION_ORDER, build_campaign_intervals, build_latest_promotion, build_latest_promotion_item,
+    build_material_dim, build_national_holidays,
 )
 from sellcast.plans.series import resolve_window
 from sellcast.sources.lake import Lake
@@ -22,31 +26,44 @@ from sellcast.sources.tables import Sources
 
 
 def _flag_grid(days: DataFrame, members: DataFrame, present: DataFrame, key: str) -> DataFrame:
-    """days x members with flag 1 where (day, member) is present, else 0."""
+    """days x members with flag 1 where (day, member) is present, else 0; `present` has no row twice."""
     grid = members.crossJoin(F.broadcast(days))
-    hit = present.select("day", key).distinct().withColumn("flag", F.lit(1))
+    hit = present.select("day", key).withColumn("flag", F.lit(1))
     return (grid.join(hit, ["day", key], "left")
             .select("day", key, F.coalesce("flag", F.lit(0)).alias("flag")))
 
 
+def campaign_groups(src: Sources) -> DataFrame:
+    return src.campaigns.select(F.trim("campaign_group").alias("campaign_group")).distinct()
+
+
+def product_families(src: Sources) -> DataFrame:
+    return src.products.select(default_word("family").alias("family")).distinct()
+
+
+def group_intervals(src: Sources) -> DataFrame:
+    """Intervals of the campaigns that have a product, by campaign group."""
+    items = src.campaign_products.filter(whole_number("material_code").isNotNull()).select("campaign_code")
+    return build_campaign_intervals(src.campaigns).join(items, "campaign_code", "left_semi")
+
+
+def family_intervals(src: Sources, promotions: DataFrame, items: DataFrame, keys: list[str]) -> DataFrame:
+    """Promotion intervals by product family; promotions and items hold one version per id,
+    and of each of the `keys`."""
+    mats = build_material_dim(src.products).select(F.col("product_number").alias("product_code"), "family")
+    heads = promotions.select(*keys, "promo_id", parse_yyyymmdd("start_yyyymmdd").alias("start"), parse_yyyymmdd("end_yyyymmdd").alias("end"))
+    return heads.join(items.select(*keys, "promo_id", "product_code"), [*keys, "promo_id"]).join(mats, "product_code")
+
+
 def build_campaign_flags(src: Sources, start, end) -> DataFrame:
-    days = calendar(src.spark, start, end, "day")
-    groups = src.campaigns.select(F.trim("campaign_group").alias("campaign_group")).distinct()
-    present = build_campaign_days(src.campaigns, src.campaign_products).filter(
-        F.col("day").between(F.lit(start), F.lit(end)))
-    return _flag_grid(days, groups, present, "campaign_group")
+    present = covered_days(group_intervals(src), ["campaign_group"], "start", "end", F.lit(start), F.lit(end))
+    return _flag_grid(calendar(src.spark, start, end, "day"), campaign_groups(src), present, "campaign_group")
 
 
 def build_promotion_flags(src: Sources, start, end) -> DataFrame:
-    days = calendar(src.spark, start, end, "day")
-    mats = build_material_dim(src.products).select(
-        F.col("product_number").alias("product_code"), "family")
-    families = src.products.select(default_word("family").alias("family")).distinct()
-    present = (build_promotion_days(src.promotions, src.promotion_products)
-               .filter(F.col("day").between(F.lit(start), F.lit(end)))
-               .select("product_code", "day").distinct()
-               .join(mats, "product_code"))
-    return _flag_grid(days, families, present, "family")
+    intervals = family_intervals(src, build_latest_promotion(src.promotions), build_latest_promotion_item(src.promotion_products), [])
+    present = covered_days(intervals, ["family"], "start", "end", F.lit(start), F.lit(end))
+    return _flag_grid(calendar(src.spark, start, end, "day"), product_families(src), present, "family")
 
 
 def build_holiday_key_dates(src: Sources, start, end) -> DataFrame:
@@ -68,16 +85,20 @@ def indicator_months(values: DataFrame) -> DataFrame:
                     F.col("value").cast("double").alias("value")))
 
 
-def build_market_lag_align(src: Sources) -> DataFrame:
+def align_market_lags(src: Sources, months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Indicator values by the month that they count for in each channel group, per `keys`."""
     lags = src.indicator_lags.select(upper_trim("channel_group").alias("channel_group"),
                                      upper_trim("indicator_code").alias("code"), "lag_months")
-    months = indicator_months(src.indicator_values)
     return (months.join(lags, "code")
             .withColumn("shifted_month", F.add_months("month", F.col("lag_months")))
-            .groupBy("channel_group", "code", "shifted_month")
+            .groupBy(*keys, "channel_group", "code", "shifted_month")
             .agg(F.sum("value").alias("value")))
 
 
+def build_market_lag_align(src: Sources) -> DataFrame:
+    return align_market_lags(src, indicator_months(src.indicator_values))
+
+
 def build_market_daily(src: Sources, start, end) -> DataFrame:
     shifted = build_market_lag_align(src)
     days = calendar(src.spark, start, end, "day").withColumn("shifted_month", F.trunc("day", "MM"))
@@ -139,20 +160,64 @@ def build_covariate_margin(dense: DataFrame, start: dt.date, end: dt.date,
     return carry_forward_back(joined, ["metric"], "day", "value").select("metric", "day", "value")
 
 
-def support_by_day(src: Sources, group: str, start: dt.date, end: dt.date,
-                   metrics: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """One row per day and one column per support metric of a channel group, and the
-    metrics' names; `metrics` fixes the columns.
+@dataclass(frozen=True)
+class View:
+    """The days that a forecast made at `origin` reads support inputs for."""
+
+    origin: dt.date
+    first: dt.date
+    last: dt.date
 
-    Indicators keep their nearest known value on days without one.  The size is bounded
-    by the window and the metric catalogue.
+
+def build_support_as_known(src: Sources, views: Sequence[View]) -> DataFrame:
+    """Support features of each view's days, from what was known when its origin began.
+
+    Promotions and their items count in the latest version stamped before the origin.
+    Campaigns and national holidays are planned ahead and always known.  Indicators count
+    up to the month before the origin's; a day takes the value of the latest shifted month
+    not after its own.  Returns (origin, channel_group, metric, day, value).
     """
-    long = (build_support_features(src, start, end).filter(F.col("channel_group") == group)
-            .select(F.translate("metric", ".`", "__").alias("metric"), "day", "value").checkpoint())
-    if metrics is None:
-        metrics = sorted(r[0] for r in long.select("metric").distinct().collect())
-    filled = build_covariate_margin(long, start, end, months=0)
-    return filled.groupBy("day").pivot("metric", metrics).agg(F.first("value")).checkpoint(), metrics
+    spark = src.spark
+    plan = F.array(*[F.struct(F.lit(v.origin).alias("origin"), F.lit(v.first).alias("first"), F.lit(v.last).alias("last")) for v in views])
+    window, first, last = ["origin", "_view"], F.col("_view.first"), F.col("_view.last")
+
+    def seen_by(rows: DataFrame, known) -> DataFrame:
+        """Each row once for every view whose origin it was known at."""
+        kept = rows.select("*", F.explode(F.filter(plan, known)).alias("_view"))
+        return kept.withColumn("origin", F.col("_view.origin"))
+
+    days = seen_by(spark.range(1), lambda v: F.lit(True)).select("origin", F.explode(F.sequence(first, last)).alias("day"))
+
+    def flags(members: DataFrame, present: DataFrame, key: str, prefix: str) -> DataFrame:
+        grid = members.crossJoin(F.broadcast(days))
+        hit = present.select("origin", "day", key, F.lit(1.0).alias("value"))
+        return (grid.join(hit, ["origin", "day", key], "left")
+                .select("origin", F.concat(F.lit(prefix), key).alias("metric"), "day", F.coalesce("value", F.lit(0.0)).alias("value")))
+
+    campaigns = covered_days(seen_by(group_intervals(src), lambda v: F.lit(True)), [*window, "campaign_group"], "start", "end", first, last)
+
+    def stamped(v):
+        return F.col("updated_at") < v["origin"]
+
+    heads = latest_per_key(seen_by(src.promotions, stamped), ["origin", "promo_id"], [F.col(c).desc_nulls_last() for c in PROMOTION_ORDER])
+    items = latest_per_key(seen_by(src.promotion_products.filter("promo_id IS NOT NULL AND product_code IS NOT NULL"), stamped),
+                           ["origin", "promo_id", "product_code"], [F.col(c).desc_nulls_last() for c in ITEM_ORDER])
+    families = covered_days(family_intervals(src, heads, items, window), [*window, "family"], "start", "end", first, last)
+    holidays = F.broadcast(days).join(build_holiday_key_dates(src, min(v.first for v in views), max(v.last for v in views)), "day")
+    shared = flags(campaign_groups(src), campaigns, "campaign_group", "campaign:").unionByName(flags(product_families(src), families, "family", "promotion:"))
+    for name in ("national_holiday", "key_date"):
+        shared = shared.unionByName(holidays.select("origin", F.lit(name).alias("metric"), "day", F.col(name).cast("double").alias("value")))
+
+    known = seen_by(indicator_months(src.indicator_values), lambda v: F.col("month") < F.trunc(v["origin"], "MM"))
+    shifted = align_market_lags(src, known, ["origin"])
+    months = days.select("origin", F.trunc("day", "MM").alias("month")).distinct()
+    latest = (shifted.join(F.broadcast(months), "origin").filter(F.col("shifted_month") <= F.col("month"))
+              .groupBy("origin", "month", "channel_group", "code").agg(F.max_by("value", "shifted_month").alias("value")))
+    market = (latest.join(F.broadcast(days.withColumn("month", F.trunc("day", "MM"))), ["origin", "month"])
+              .filter(F.col("channel_group").isin(*CHANNEL_GROUPS))
+              .select("origin", "channel_group", F.concat(F.lit("market:"), "code").alias("metric"), "day", "value"))
+    return (shared.crossJoin(F.broadcast(labels(spark, CHANNEL_GROUPS, "channel_group")))
+            .select("origin", "channel_group", "metric", "day", "value").unionByName(market))
 
 
 # --------------------------------------------------------------------------
@@ -322,9 +387,16 @@ def indicator_unpivot(spark: SparkSession, base: str, codes: list[str] | None =
     return unpivot_keep_nulls(wide, ["obs_date"], codes, "code", "value")
 
 
-def melt_wide(wide: DataFrame) -> DataFrame:
-    """Long (obs_date, metric, value) from any wide dated table."""
-    return melt_numeric(wide, ["obs_date"])
+def support_as_known(spark: SparkSession, base: str, origins: Sequence[dt.date] | None = None,
+                     horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Support features of the `horizon` days from each origin, as they were known on it.
+
+    Default origins: the first of every month after the first sale date, up to the last."""
+    src = Sources(spark, base)
+    if origins is None:
+        first, last = resolve_window(src)
+        origins = [r[0] for r in month_starts(spark, first, last).collect() if r[0] > first]
+    return build_support_as_known(src, [View(o, o, o + dt.timedelta(days=horizon - 1)) for o in origins])
 
 
 def lag_spearman(spark: SparkSession, base: str, max_lag: int = 6) -> DataFrame:

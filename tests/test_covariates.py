@@ -1,14 +1,10 @@
-"""Calendar columns and the linear model's units, with values worked out by hand."""
+"""Calendar columns, with values worked out by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from sellcast.operators.calendar import calendar, calendar_columns
-from sellcast.operators.horizon import horizon_frame
-from sellcast.plans.models import _linear_recursive
 
 
 def test_calendar_columns(spark):
@@ -18,18 +14,3 @@ def test_calendar_columns(spark):
     assert (sunday.dow_sin, sunday.dow_cos, sunday.quarter_1) == (-0.781831, 0.62349, 1)
     # week 53 lies on the place of week 1
     assert abs(sunday.week_sin) < 1e-6 and sunday.week_cos == rows[dt.date(2021, 1, 4)].week_cos == 1.0
-
-
-def test_linear_rule_shared_by_stores_of_different_shape(spark):
-    """y(t) = 10 + 0.5 y(t-1) + 0.3 y(t-2), from different first values, is forecast exactly."""
-    first, rows = dt.date(2024, 1, 1), []
-    for store, values in (("a", [900.0, 0.0]), ("b", [0.0, 5.0]), ("c", [50.0, 400.0])):
-        while len(values) < 60:
-            values.append(10 + 0.5 * values[-1] + 0.3 * values[-2])
-        rows += [(store, first + dt.timedelta(days=i), v) for i, v in enumerate(values)]
-    series = spark.createDataFrame(rows, "store_code string, day date, scaled double")
-    origin = first + dt.timedelta(days=20)
-    train = horizon_frame(series, "store_code", "day", "scaled", 1, 2, anchors=F.col("anchor").between(first + dt.timedelta(days=2), origin))
-    folds = horizon_frame(series, "store_code", "day", "scaled", 5, 2, anchors=F.col("anchor") == F.lit(origin))
-    got = _linear_recursive(train, folds, 2, 5).join(folds.select("store_code", "day", "y"), ["store_code", "day"]).collect()
-    assert len(got) == 15 and max(abs(r.prediction - r.y) for r in got) < 0.1

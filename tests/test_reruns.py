@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from sellcast.plans.models import final_model_train
+from sellcast.plans.releases import final_model_train
 from sellcast.plans.scoring import batch_scoring, rejects_table
 from sellcast.sources.lake import Lake
 
