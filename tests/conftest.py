@@ -19,6 +19,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = (SparkSession.builder.master("local[*]").appName("sellcast-tests")
+         .config("spark.driver.memory", "6g")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
