@@ -25,7 +25,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy accessors for the raw tables under one base folder."""
+    """Lazy accessors for the raw tables under one base folder.
+
+    A table's files are listed and its schema read once, at the first access."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -33,7 +35,9 @@ class Sources:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_table(self.spark, self.base, name)
+            table = read_table(self.spark, self.base, name)
+            setattr(self, name, table)  # later accesses find it without coming here
+            return table
         raise AttributeError(name)
 
     def sales_window(self) -> tuple[dt.date, dt.date]:
