@@ -40,6 +40,13 @@ class Sources:
             return table
         raise AttributeError(name)
 
+    def as_known(self, moment: dt.datetime) -> Sources:
+        """The same tables with only those receipt lines that had arrived before a moment
+        and were sold before its day.  Lines without an arrival time are left out."""
+        known = Sources(self.spark, self.base)
+        known.sellout_lines = self.sellout_lines.filter((F.col("sale_date") < F.lit(moment.date())) & (F.col("loaded_at") < F.lit(moment)))
+        return known
+
     def sales_window(self) -> tuple[dt.date, dt.date]:
         """First and last sale date of the receipt lines (one small aggregate)."""
         row = self.sellout_lines.agg(F.min("sale_date"), F.max("sale_date")).first()
