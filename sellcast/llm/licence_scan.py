@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellcast.llm.common import documents, small_enough, text_or_empty
-from sellcast.llm.licence_texts import LICENCES, SPELLINGS
+from sellcast.llm.licence_texts import SPELLINGS, whole_licences
 from sellcast.llm.quality_rules import bound
 
-_COPYRIGHT_LINE = r"(?m)^[\s\p{P}]*+(?:copyright\b(?=.*[0-9©])|\(c\)|©|all rights reserved).*+$"
+_COPYRIGHT_LINE = r"(?m)^[\s\p{P}]*+(?:copyright\b(?=.*(?:[0-9]{4}|©))|\(c\)|©|all rights reserved).*+$"
 _VARIANTS = r"\b(?:" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + r")\b"
 
 
@@ -42,7 +42,7 @@ def digests_of(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(name, text) for name, texts in LICENCES.items() for text in texts], "licence string, text string")
+    return spark.createDataFrame([(name, text) for name, texts in whole_licences().items() for text in texts], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

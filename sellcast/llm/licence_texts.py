@@ -1,7 +1,15 @@
-"""Known licences: name and whole texts, as their publishers word them."""
+"""Known licences: name and whole texts, as their publishers word them.
+
+Long texts stand in files of their own, named for the licence, in the folder `licences`.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
+_END = "END OF TERMS AND CONDITIONS"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -25,5 +33,24 @@ LICENCES = {
 #: Spellings that licence texts use interchangeably.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "sub-license": "sublicense",
              "non-infringement": "noninfringement", "merchantibility": "merchantability", "organisation": "organization",
-             "authorised": "authorized", "favour": "favor", "honour": "honor", "whilst": "while", "copyright holder": "copyright owner",
-             "copyright holders": "copyright owners"}
+             "authorised": "authorized", "favour": "favor", "honour": "honor", "whilst": "while", "holder": "owner", "holders": "owners"}
+
+
+def forms(text: str) -> list[str]:
+    """A licence text as it is usually passed on: with or without what follows its terms
+    and the numbers of its clauses, and with broken lines or a line for each paragraph."""
+    whole = [text]
+    if _END in text:
+        terms = text.split(_END)[0]
+        whole += [terms, terms + _END]
+    if len(text) < 2000:  # short ones are often given with bullets
+        whole.append(re.sub(r"(?m)^ *[0-9]\.", "*", text))
+    return whole + [re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", t) for t in whole]
+
+
+def whole_licences() -> dict[str, list[str]]:
+    """All known licences: name to the texts it is found by."""
+    found = {name: list(texts) for name, texts in LICENCES.items()}
+    for file in resources.files(__package__).joinpath("licences").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).extend(forms(file.read_text("utf-8")))
+    return found
