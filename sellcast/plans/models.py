@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,10 +121,9 @@ def recursive_forecast(spark: SparkSession, base: str, group: str = "LOJA", star
     origin = origin or default_cut(end)
     dense = densify(src, channel_target(src, group, start, end), start, end)
     k = len(weights) - 1
-    w = Window.partitionBy("store_code").orderBy("day")
-    hist = F.array(*[F.lag("target", i).over(w) for i in range(k, 0, -1)])
-    anchors = (dense.select("store_code", "day", hist.alias("_hist"))
-               .filter(F.col("day") == F.lit(origin)).withColumnRenamed("day", "anchor"))
+    past = [F.max(F.when(F.col("day") == F.date_sub(F.lit(origin), i), F.col("target"))) for i in range(k, 0, -1)]
+    anchors = (dense.filter(F.col("day").between(F.date_sub(F.lit(origin), k), F.lit(origin))).groupBy("store_code")
+               .agg(F.array(*past).alias("_hist"), F.max("day").alias("anchor")).filter(F.col("anchor") == F.lit(origin)))
     rolled = rollout(anchors, "_hist", weights, horizon)
     return rolled.select("store_code", "h", F.date_add("anchor", F.col("h") - 1).alias("day"),
                          "prediction")
