@@ -4,7 +4,7 @@ import zlib
 
 import numpy as np
 
-from sellcast.llm.quality_ranking import document_ranking, fit_pairs, rank_quality
+from sellcast.llm.quality_ranking import document_ranking, fit_pairs, fit_table, rank_quality, score_at
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -28,3 +28,19 @@ def test_weights_order_the_pairs():
     worth = x @ [2.0, -1.0, 0.0]
     weights = fit_pairs(x[worth > 0], x[worth <= 0])
     assert weights[0] > 0 > weights[1] and abs(weights[2]) < 0.2 * weights[0]
+
+
+def test_every_labelled_row_counts(spark):
+    draw = np.random.default_rng(3)
+    x = draw.uniform(size=(600, 3))
+    good = x @ [2.0, -1.0, 0.5] + draw.normal(size=600) > 0.7
+    rows = spark.createDataFrame([(bool(g), [float(v) for v in r]) for g, r in zip(good, x)], "good boolean, x array<double>")
+    exact = fit_pairs(x[good], x[~good])
+    assert np.allclose(fit_table(rows, x.min(axis=0), x.max(axis=0)), exact, rtol=1e-3, atol=1e-3)
+    assert not np.allclose(fit_pairs(x[good][:-50], x[~good]), exact, rtol=1e-3, atol=1e-3)
+
+
+def test_score_at_a_rank(spark):
+    values = [0.5] * 40 + [float(v) for v in np.random.default_rng(4).normal(size=3000)] + [1e6]
+    scores = spark.createDataFrame([(v,) for v in values], "score double")
+    assert all(abs(score_at(scores, k) - sorted(values)[k]) < 1e-9 for k in (0, 1500, 2120, 3040))
