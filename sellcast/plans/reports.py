@@ -11,7 +11,7 @@ from sellcast.plans.ingest import (
     build_material_dim, build_sales_daily, build_sales_product, build_store_dim, unique_lines,
 )
 from sellcast.plans.series import (
-    build_filled_sales, build_store_holidays, build_target_history, resolve_window,
+    build_filled_sales, build_target_history, flag_holidays, resolve_window,
 )
 from sellcast.plans.support import build_support_features
 from sellcast.sources.tables import Sources
@@ -88,19 +88,16 @@ def build_training_set(src: Sources, group: str, start, end) -> DataFrame:
     spine = (build_target_history(build_filled_sales(src, start, end))
              .filter(F.col("channel_group") == group).select("store_code", "day", "target"))
     dim = build_store_dim(src.shops).select("store_code", *STATIC_ATTRIBUTES)
-    hol = build_store_holidays(src, start, end).select(
-        "store_code", "day", F.col("holiday").cast("double").alias("is_holiday"))
     support = (build_support_features(src, start, end).filter(F.col("channel_group") == group)
                .select("metric", "day", "value").checkpoint())
     metrics = sorted(r[0] for r in support.select("metric").distinct().collect())
     # one row per day of the window, one column per metric: bounded by the
     # window length and the metric catalog, so it is broadcast to the spine
     wide = support.groupBy("day").pivot("metric", metrics).agg(F.first("value"))
-    out = (spine.join(dim, "store_code", "left").join(hol, ["store_code", "day"], "left")
-           .join(F.broadcast(wide), "day", "left"))
+    out = flag_holidays(spine.join(dim, "store_code", "left"), src, start, end).join(F.broadcast(wide), "day", "left")
     return out.select(
         "store_code", "day", "target", *STATIC_ATTRIBUTES,
-        F.coalesce("is_holiday", F.lit(0.0)).alias("is_holiday"),
+        "is_holiday",
         *[F.coalesce(F.col(f"`{m}`"), F.lit(0.0)).alias(m) for m in metrics])
 
 
