@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sellcast.operators import partitions
 from sellcast.operators.intervals import latest_per_key
 from sellcast.plans.models import DEFAULT_RECURSIVE_WEIGHTS, recursive_forecast
-from sellcast.plans.series import build_filled_sales, build_store_holidays, channel_target, densify, flag_holidays
+from sellcast.plans.series import build_dense_grid, build_filled_sales, build_store_holidays, channel_target, densify, flag_holidays, keyed_targets
 from sellcast.sources.tables import Sources
 from tests.planted import planted_tables
 
@@ -40,6 +40,24 @@ def test_many_rows_get_more_parts(spark, planted, monkeypatch):
     assert filled >= 3 * len(few[1]) / 20 and dense >= len(few[1]) / 20
 
 
+def test_few_stores_make_their_days_in_several_parts(spark, planted, monkeypatch):
+    src = Sources(spark, planted)
+    tables = (build_dense_grid, build_store_holidays)
+    few = [sorted(map(tuple, table(src, FIRST, LAST).collect())) for table in tables]
+    monkeypatch.setattr(partitions, "PART_ROWS", 20)
+    for table, rows in zip(tables, few):
+        parts = table(src, FIRST, LAST).withColumn("part", F.spark_partition_id())
+        assert parts.select("part").distinct().count() > 2
+        assert sorted(map(tuple, parts.drop("part").collect())) == rows
+
+
+def test_keyed_targets_lie_in_as_many_parts_as_they_need(spark, planted, monkeypatch):
+    monkeypatch.setattr(partitions, "PART_ROWS", 20)
+    targets = keyed_targets(Sources(spark, planted), FIRST, LAST)
+    assert targets.rdd.getNumPartitions() >= targets.count() / 20
+    assert "hashpartitioning(channel_group" in targets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flagged_holidays_are_those_of_the_holiday_table(spark, planted):
     src = Sources(spark, planted)
     every = build_store_holidays(src, FIRST, LAST)
