@@ -97,8 +97,9 @@ class _FileWords:
 
 
 @lru_cache(maxsize=1)
-def file_encoder(content: str, most: int = 50_000) -> PieceEncoder:
+def file_encoder(content: str, most: int = 400_000) -> PieceEncoder:
     """Encoder for the JSON form of a byte-level BPE tokenizer; special tokens in a text are plain text.
 
-    One is kept for the tasks that a worker process runs after another."""
+    One is kept for the tasks that a worker process runs after another.  Large corpora have
+    hundreds of thousands of words that return now and then; remembering them takes about 130 MB."""
     return PieceEncoder(_FileWords(content), most)

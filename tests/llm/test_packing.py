@@ -89,3 +89,15 @@ def test_encoder_matches_the_tokenizer(tokenizer_file):
                        for _ in range(draw.randint(0, 14)))
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert encode(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text)
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encode = file_encoder(file.read())
+    text = " ".join(f"w{i:x}" for i in range(150_000))
+    first = encode(text)
+    kept, encode.after_blank.encode = encode.after_blank.encode, None  # a word that is encoded again fails
+    try:
+        assert encode(text) == first
+    finally:
+        encode.after_blank.encode = kept
