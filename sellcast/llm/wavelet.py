@@ -94,11 +94,12 @@ class WaveletMatrix:
 
     def numbers(self) -> np.ndarray:
         """The whole sequence, put together from the last plane up."""
-        found = np.zeros(self.size, np.uint32)
-        for level in reversed(range(len(self.zeros))):
-            ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").astype(bool)
-            found[self.zeros[level]:] |= np.uint32(1 << (len(self.zeros) - 1 - level))
+        digits = len(self.zeros)
+        found = np.zeros(self.size, np.uint16 if digits <= 16 else np.uint32)
+        for level, zeros in reversed([*enumerate(self.zeros)]):
+            ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").view(bool)
+            found[zeros:] |= found.dtype.type(1 << (digits - 1 - level))
             above = np.empty_like(found)
-            above[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])] = found
+            above[~ones], above[ones] = found[:zeros], found[zeros:]
             found = above
-        return found
+        return found.astype(np.uint32)

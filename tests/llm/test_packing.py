@@ -101,3 +101,23 @@ def test_words_of_a_large_vocabulary_are_encoded_once(tokenizer_file):
         assert encode(text) == first
     finally:
         encode.after_blank.encode = kept
+
+
+def test_known_words_are_not_encoded_again_for_other_signs_and_lines(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encode = file_encoder(file.read(), most=1000)
+    encode("some words, then others\nof them. ")
+    kept, encode.after_blank.encode = encode.after_blank.encode, None  # a word that is encoded again fails
+    try:
+        ids = Tokenizer.from_file(tokenizer_file).encode(text := "some words. words, then\nof others.", add_special_tokens=False).ids
+        assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+    finally:
+        encode.after_blank.encode = kept
+
+
+def test_many_lines_without_a_blank(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encode = file_encoder(file.read())
+    text = "\n".join(["word", "7,", "é", "", "a\tb"] * 1000 + ["end"] * 3000)
+    ids = Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    assert encode(text) == struct.pack(f"<{len(ids)}I", *ids)
