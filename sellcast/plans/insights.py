@@ -11,6 +11,7 @@ from sellcast.config import CHANNEL_GROUPS, DEFAULT_WORD
 from sellcast.functions.columns import month_label, parse_yyyymmdd, smape_term
 from sellcast.operators.calendar import calendar, labels
 from sellcast.operators.intervals import covered_days
+from sellcast.operators.partitions import spread
 from sellcast.plans.evaluate import naive_backtest
 from sellcast.plans.ingest import (active_stores, build_city_events, build_latest_promotion, build_latest_promotion_item, build_material_dim,
                                    build_national_holidays, build_sales_daily, build_sales_product)
@@ -59,15 +60,17 @@ def promotion_uplift(spark: SparkSession, base: str, start: dt.date | None = Non
     return build_promotion_uplift(sales, heads.join(items, "promo_id"), families, start, end)
 
 
-def build_delivered_accuracy(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
+def build_delivered_accuracy(forecasts: DataFrame, actual: DataFrame, expected: int = 0) -> DataFrame:
     """Errors of delivered forecasts per month and weeks ahead, over all stores.
 
     `forecasts` has store_code, run_date, forecast_day and prediction; repeated rows count
     once, and every run's forecast of a day counts.  `actual` has store_code, day and
-    target; days without it are left out.
+    target; days without it are left out.  `expected` forecasts, where they are many, are
+    joined in as many parts as they need.
     """
-    rows = (forecasts.select("store_code", "run_date", F.col("forecast_day").alias("day"), "prediction").distinct()
-            .join(actual.select("store_code", "day", F.col("target").alias("actual")), ["store_code", "day"]))
+    delivered = spread(forecasts.select("store_code", "run_date", F.col("forecast_day").alias("day"), "prediction"), expected, "store_code", "day")
+    sold = spread(actual.select("store_code", "day", F.col("target").alias("actual")), expected, "store_code", "day")
+    rows = delivered.distinct().join(sold, ["store_code", "day"])
     lead = (F.floor(F.datediff("day", "run_date") / 7) + 1).cast("int")
     return rows.groupBy(month_label("day").alias("month"), lead.alias("lead_week")).agg(
         F.count(F.lit(1)).alias("forecasts"), F.sqrt(F.avg((F.col("actual") - F.col("prediction")) ** 2)).alias("rmse"),
