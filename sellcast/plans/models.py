@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from sellcast.config import HORIZON_DAYS, LAGS_VALIDATION
 from sellcast.operators.features import apply_minmax, invert_minmax, minmax_stats
 from sellcast.operators.horizon import SEASONS, horizon_frame
-from sellcast.plans.series import channel_target, default_cut, densify, resolve_window
+from sellcast.operators.partitions import spread
+from sellcast.plans.series import channel_target, default_cut, densify, resolve_window, series_rows
 from sellcast.sources.lake import Lake
 from sellcast.sources.tables import Sources
 
@@ -97,7 +98,7 @@ def direct_forecast(spark: SparkSession, base: str, group: str = "LOJA", start=N
     origin = origin or default_cut(end)
     dense = densify(src, channel_target(src, group, start, end), start, end)
     per_store, overall = minmax_stats(dense, ["store_code"], "target", F.col("day") < F.lit(origin))
-    series = apply_minmax(dense, ["store_code"], "target", per_store, overall).checkpoint()
+    series = spread(apply_minmax(dense, ["store_code"], "target", per_store, overall).checkpoint(), series_rows(src, start, end), "store_code")
     lo = start + dt.timedelta(days=max(max(SEASONS), lags))
     cols = [f"lag_{i}" for i in range(1, lags + 1)] + [f"season_{s}" for s in SEASONS]
     train = horizon_frame(series, "store_code", "day", "scaled", horizon, lags, anchors=F.col("anchor").between(F.lit(lo), F.date_sub(F.lit(origin), 1)))
