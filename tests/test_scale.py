@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sellcast.operators import partitions
 from sellcast.operators.intervals import latest_per_key
+from sellcast.plans.backtest import Backtest
+from sellcast.plans.evaluate import naive_backtest, walkforward_folds
 from sellcast.plans.models import DEFAULT_RECURSIVE_WEIGHTS, recursive_forecast
-from sellcast.plans.series import build_dense_grid, build_filled_sales, build_store_holidays, channel_target, densify, flag_holidays, keyed_targets
+from sellcast.plans.series import build_dense_grid, build_filled_sales, build_store_holidays, channel_target, densify, flag_holidays, interpolate_gaps, keyed_targets
 from sellcast.sources.tables import Sources
 from tests.planted import planted_tables
 
@@ -58,6 +60,24 @@ def test_keyed_targets_lie_in_as_many_parts_as_they_need(spark, planted, monkeyp
     assert "hashpartitioning(channel_group" in targets._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [interpolate_gaps, walkforward_folds, naive_backtest])
+def test_joins_and_windows_of_many_stores_get_more_parts(spark, planted, monkeypatch, job):
+    few = sorted(map(tuple, job(spark, planted).collect()), key=str)
+    monkeypatch.setattr(partitions, "PART_ROWS", 20)
+    many = job(spark, planted)
+    assert many.rdd.getNumPartitions() >= 6 * 90 / 20
+    assert sorted(map(tuple, many.collect()), key=str) == few
+
+
+def test_backtests_of_many_stores_get_more_parts(spark, planted, monkeypatch):
+    few = Backtest(spark, planted)
+    monkeypatch.setattr(partitions, "PART_ROWS", 20)
+    many = Backtest(spark, planted)
+    for name in ("history", "folds"):
+        assert getattr(many, name).rdd.getNumPartitions() >= 6 * 90 / 20
+        assert sorted(map(str, getattr(many, name).collect())) == sorted(map(str, getattr(few, name).collect()))
+
+
 def test_flagged_holidays_are_those_of_the_holiday_table(spark, planted):
     src = Sources(spark, planted)
     every = build_store_holidays(src, FIRST, LAST)
