@@ -6,7 +6,8 @@ it, so they travel as one run, and equal windows always meet.  Runs that are equ
 a whole are settled by their digests.  Where runs share the string but differ, their
 texts are put in suffix order by the difference-cover method, and windows are compared
 with their neighbours in that order.  A string around which very many different runs
-lie has its windows compared by digest instead, so that no task has to hold them all.
+lie, such as a common line, has them dealt out again by longer strings, which fewer runs
+share, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ _KEY_BYTES = 40
 _SLICE_BYTES = 1 << 18
 
 
-def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first window, number of windows, shared string and digest of every run."""
-    n, reach = len(data), length - _KEY_BYTES + 1
+def runs_of(data: np.ndarray, offsets: np.ndarray, length: int, shared: int = _KEY_BYTES) -> tuple[np.ndarray, ...]:
+    """Text number, first window, number of windows, string of `shared` bytes and digest of every run."""
+    n, reach = len(data), length - shared + 1
     if n < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     sums = string_sums(data)
-    strings = string_hashes(sums, slice(0, n - _KEY_BYTES + 1), slice(_KEY_BYTES, n + 1))
+    strings = string_hashes(sums, slice(0, n - shared + 1), slice(shared, n + 1))
     mask = np.uint64((1 << n.bit_length()) - 1)
     least, span = strings & ~mask | np.arange(len(strings), dtype=np.uint64), 1
     while 2 * span <= reach:
@@ -56,11 +57,12 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text, starts - offsets[text], counts, strings[at[starts]].view(np.int64), string_hashes(sums, starts, starts + counts + length - 1).view(np.int64)
 
 
-def _runs(length: int):
+def _runs(length: int, shared: int):
+    """Runs of texts, or of parts of them that begin at `start` (key, start, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, _SLICE_BYTES):
-            text, start, windows, least, digest = runs_of(data, offsets, length)
-            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text)), pa.array(start, pa.int32()), pa.array(windows, pa.int32()),
+            text, start, windows, least, digest = runs_of(data, offsets, length, shared)
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text)), pa.array(rows.column(1).to_numpy()[text] + start, pa.int32()), pa.array(windows, pa.int32()),
                                               pa.array(least), pa.array(digest)], names=["key", "start", "windows", "least", "digest"])
     return run
 
@@ -121,26 +123,22 @@ def _compared(length: int, most: int = _SLICE_BYTES):
     return run
 
 
-def _digested(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, _SLICE_BYTES):
-            windows = rows.column(2).to_numpy()
-            text = np.repeat(np.arange(len(rows)), windows)
-            inner = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-            starts = offsets[text] + inner
-            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(text)), pa.array(rows.column(1).to_numpy()[text] + inner, pa.int32()),
-                                              pa.array(string_hashes(string_sums(data), starts, starts + length).view(np.int64))], names=["key", "start", "digest"])
-    return run
-
-
 def repeated_spans(texts: DataFrame, length: int, crowd: int = 1000) -> DataFrame:
     """Spans (key, start, stop) of texts (key, text as bytes) covered by repeated windows."""
-    runs = written(texts.mapInArrow(_runs(length), "key long, start int, windows int, least long, digest long"))
-    shared = runs.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("n > 1")
-    met = written(joined_by_count(runs, written(shared.selectExpr("least", "low != high AS mixed", "n")), ["least"]))
+    return _spans_among(texts, texts.select("key", F.lit(0).alias("start"), "text"), length, crowd, _KEY_BYTES)
+
+
+def _spans_among(texts: DataFrame, parts: DataFrame, length: int, crowd: int, shared: int) -> DataFrame:
+    """Spans covered by windows that stand more than once in parts (key, start, text) of the texts.
+
+    Runs meet by strings of `shared` bytes.  Those around a string with over `crowd` different
+    runs meet again by longer ones, up to whole windows."""
+    runs = written(parts.mapInArrow(_runs(length, shared), "key long, start int, windows int, least long, digest long"))
+    several = runs.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("n > 1")
+    met = written(joined_by_count(runs, written(several.selectExpr("least", "low != high AS mixed", "n")), ["least"]))
     kinds = met.where("mixed").groupBy("least", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "windows")).alias("one"))
     kinds = written(kinds)
-    crowded = written(kinds.groupBy("least").agg(F.count(F.lit(1)).alias("n")).withColumn("crowded", F.col("n") > crowd))
+    crowded = written(kinds.groupBy("least").agg(F.count(F.lit(1)).alias("n")).withColumn("crowded", (F.col("n") > crowd) & F.lit(shared < length)))
     copies = met.where("NOT mixed").unionByName(
         joined_by_count(met.where("mixed"), kinds.where("n > 1").select("least", "digest", "n"), ["least", "digest"]))
     # Of equal runs one stands for all: what it shares with others is marked in those.
@@ -153,10 +151,11 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = 1000) -> DataFram
 
     ordered = (texts_of(listed.where("NOT crowded")).repartition(shuffle_width(texts.sparkSession), "least").sortWithinPartitions("least")
                .mapInArrow(_compared(length), "key long, start int, stop int"))
-    windows = written(texts_of(listed.where("crowded")).select("key", "start", "windows", "text").mapInArrow(_digested(length), "key long, start int, digest long"))
-    often = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
-    return (copies.select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop")).unionByName(ordered)
-            .unionByName(windows.join(often, "digest").select("key", "start", (F.col("start") + length).alias("stop"))))
+    found = copies.select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop")).unionByName(ordered)
+    if listed.where("crowded").isEmpty():
+        return found
+    longer = (shared + length) // 2 if length - shared > length // 10 else length
+    return found.unionByName(_spans_among(texts, texts_of(listed.where("crowded")).select("key", "start", "text"), length, crowd, longer))
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

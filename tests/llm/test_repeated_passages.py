@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from sellcast.llm import repeated_passages
 from sellcast.llm.repeated_passages import document_repeats, remove_repeats, repeated_spans
 from sellcast.llm.suffixes import suffix_ranks
 from tests.llm.conftest import make
@@ -57,6 +58,24 @@ def test_crowded_strings_are_compared_by_digest(spark):
     assert covered(crowd=1) == covered()
 
 
+def test_a_common_line_does_not_multiply_rows(spark, monkeypatch):
+    draw = random.Random(4)
+
+    def words(n):
+        return " ".join(str(draw.randrange(10 ** 6)) for _ in range(n))
+
+    line, made = words(14), []
+    texts = [f"{words(60)} {line} {words(60)}" for _ in range(60)]
+    docs = make(spark, texts).selectExpr("doc_id AS key", "CAST(text AS binary) AS text")
+
+    def counted(df, write=repeated_passages.written):
+        made.append((out := write(df)).count())
+        return out
+    monkeypatch.setattr(repeated_passages, "written", counted)
+    assert repeated_spans(docs, 200, crowd=20).count() == 0
+    assert max(made) <= 2 * made[0]
+
+
 def test_all_documents(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/documents.parquet").orderBy("doc_id").collect()
     want = brute([(r.text or "").encode() for r in rows], 200)
