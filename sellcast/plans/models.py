@@ -16,7 +16,7 @@ from sellcast.config import HORIZON_DAYS, LAGS_VALIDATION
 from sellcast.operators.features import apply_minmax, invert_minmax, minmax_stats
 from sellcast.operators.horizon import SEASONS, horizon_frame
 from sellcast.operators.partitions import spread
-from sellcast.plans.series import channel_target, default_cut, densify, resolve_window, series_rows
+from sellcast.plans.series import default_cut, dense_target, resolve_window, series_rows
 from sellcast.sources.lake import Lake
 from sellcast.sources.tables import Sources
 
@@ -96,7 +96,7 @@ def direct_forecast(spark: SparkSession, base: str, group: str = "LOJA", start=N
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     origin = origin or default_cut(end)
-    dense = densify(src, channel_target(src, group, start, end), start, end)
+    dense = dense_target(src, group, start, end).checkpoint()
     per_store, overall = minmax_stats(dense, ["store_code"], "target", F.col("day") < F.lit(origin))
     series = spread(apply_minmax(dense, ["store_code"], "target", per_store, overall).checkpoint(), series_rows(src, start, end), "store_code")
     lo = start + dt.timedelta(days=max(max(SEASONS), lags))
@@ -120,7 +120,7 @@ def recursive_forecast(spark: SparkSession, base: str, group: str = "LOJA", star
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     origin = origin or default_cut(end)
-    dense = densify(src, channel_target(src, group, start, end), start, end)
+    dense = dense_target(src, group, start, end)
     k = len(weights) - 1
     past = [F.max(F.when(F.col("day") == F.date_sub(F.lit(origin), i), F.col("target"))) for i in range(k, 0, -1)]
     anchors = (dense.filter(F.col("day").between(F.date_sub(F.lit(origin), k), F.lit(origin))).groupBy("store_code")
@@ -153,7 +153,7 @@ def per_store_models(spark: SparkSession, base: str, group: str = "LOJA", start=
     src = Sources(spark, base)
     start, end = resolve_window(src, start, end)
     origin = origin or default_cut(end)
-    dense = densify(src, channel_target(src, group, start, end), start, end).filter(
+    dense = dense_target(src, group, start, end).filter(
         F.col("day") < F.lit(origin))
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -12,7 +12,10 @@ from sellcast.operators.intervals import latest_per_key
 from sellcast.plans.backtest import Backtest
 from sellcast.plans.evaluate import naive_backtest, walkforward_folds
 from sellcast.plans.models import DEFAULT_RECURSIVE_WEIGHTS, recursive_forecast
-from sellcast.plans.series import build_dense_grid, build_filled_sales, build_store_holidays, channel_target, densify, flag_holidays, interpolate_gaps, keyed_targets
+from sellcast.plans.series import (
+    build_dense_grid, build_filled_sales, build_store_holidays, channel_target, densify, flag_holidays, interpolate_gaps, keyed_targets,
+    lag_features, scale_roundtrip_query, time_split,
+)
 from sellcast.sources.tables import Sources
 from tests.planted import planted_tables
 
@@ -88,6 +91,13 @@ def test_flagged_holidays_are_those_of_the_holiday_table(spark, planted):
     assert {r.is_holiday for r in flag_holidays(elsewhere, src, FIRST, LAST).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("job", [recursive_forecast, lag_features, time_split, scale_roundtrip_query])
+def test_sales_are_filled_once_for_all_that_reads_them(spark, planted, job):
+    rows = job(spark, planted)
+    assert rows.count() > 0
+    assert "parquet" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recursive_forecast_reads_the_last_days(spark, planted):
     origin = dt.date(2024, 3, 1)
     got = {(r.store_code, r.h): r.prediction for r in recursive_forecast(spark, planted, origin=origin, horizon=3).collect()}
